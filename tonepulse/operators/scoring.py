@@ -25,8 +25,10 @@ runs per row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,12 +179,8 @@ def label_with_scorer(
     null text, a raised error, a non-numeric result or NaN scores NaN, which is
     labelled NEUTRE; the sign of any other score decides the label.
     """
-    import math
-
-    import pandas as pd
-
     def safe(value):
-        if value is None:
+        if value is None or (isinstance(value, float) and math.isnan(value)):
             return math.nan
         try:
             result = float(scorer(value))
