@@ -1,12 +1,16 @@
 """Decoding, parsing and encoding of bus payloads."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tonepulse.schemas import PAYLOAD
 
+PAYLOAD_WITH_AUTHOR = T.StructType(PAYLOAD.fields + [T.StructField("author", T.StringType())])
+
 # Leading byte-order mark. A payload starting with one is parsed as if the mark
-# were absent; every job shares this choice through parse_payload.
+# were absent; every job shares this choice through with_parsed_payload.
 _BOM_PREFIX = "^﻿"
 # A JSON string (quoted) value under the key "timestamp".
 _QUOTED_TIMESTAMP = r'"timestamp"\s*:\s*"'
@@ -21,31 +25,34 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse a decoded payload into a struct of text, topic and timestamp.
+def with_parsed_payload(df: DataFrame, text: str, with_author: bool = False) -> DataFrame:
+    """Add the parsed fields text, topic and timestamp (and author) of a payload.
+
+    ``text`` names the decoded payload column; ``df`` must not already hold
+    columns named like the parsed fields. Parsing is permissive: anything that
+    is not one JSON object gives null in all fields, a field of the wrong JSON
+    type gives null in that field only, key names are case-sensitive and other
+    keys are ignored. A JSON number in text or topic becomes its text. In
+    timestamp a JSON number (also NaN or Infinity) is kept and a JSON string is
+    null, even a quoted number. With ``with_author`` the author key is read
+    too, as a string.
 
-    Parsing is permissive: anything that is not one JSON object gives null in
-    all three fields, a field of the wrong JSON type gives null in that field
-    only, key names are case-sensitive and other keys are ignored. A JSON
-    number in text or topic becomes its text. In timestamp a JSON number (also
-    NaN or Infinity) is kept and a JSON string is null, even a quoted number.
+    The payload is parsed once per row: the parsed struct is expanded by a
+    generator, which keeps Catalyst from splitting it into one parse per field.
     """
-    body = F.regexp_replace(text, _BOM_PREFIX, "")
-    parsed = F.from_json(body, PAYLOAD)
-    ts = parsed["timestamp"]
+    body = F.regexp_replace(F.col(text), _BOM_PREFIX, "")
+    schema = PAYLOAD_WITH_AUTHOR if with_author else PAYLOAD
+    parsed = df.select("*", F.inline(F.array(F.from_json(body, schema))))
+    ts = F.col("timestamp")
     # from_json reads the strings "NaN" and "Infinity" as doubles; a JSON
     # string is never a timestamp, so those rare values are checked again.
     special = F.isnan(ts) | (F.abs(ts) == F.lit(float("inf")))
-    ts_checked = F.when(special & body.rlike(_QUOTED_TIMESTAMP), F.lit(None).cast("double")).otherwise(ts)
-    return F.struct(
-        parsed["text"].alias("text"),
-        parsed["topic"].alias("topic"),
-        ts_checked.alias("timestamp"),
-    )
+    checked = F.when(special & body.rlike(_QUOTED_TIMESTAMP), F.lit(None).cast("double")).otherwise(ts)
+    return parsed.withColumn("timestamp", checked)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the decoded payload is one JSON object (by parse_payload's rules).
+    """True when the decoded payload is one JSON object (by the parser's rules).
 
     Null for a null payload.
     """
@@ -53,21 +60,22 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(body, "map<string,string>").isNotNull()
 
 
-def parse_outcome(value: Column, text: Column, parsed: Column) -> Column:
+def parse_outcome(value: Column, text: Column, parsed_text: Column, parsed_topic: Column, parsed_timestamp: Column) -> Column:
     """Classify one record: null_payload, not_object, no_text, bad_time or ok.
 
-    ``value`` is the raw payload, ``text`` its decoded form and ``parsed`` the
-    struct from parse_payload. The object test runs only when all three parsed
-    fields are null, since any non-null field proves the payload is an object.
+    ``value`` is the raw payload, ``text`` its decoded form and the parsed_*
+    columns come from with_parsed_payload. The object test runs only when all
+    three parsed fields are null, since any non-null field proves the payload
+    is an object.
     """
     from tonepulse.functions.timecols import event_time
 
-    all_null = parsed["text"].isNull() & parsed["topic"].isNull() & parsed["timestamp"].isNull()
+    all_null = parsed_text.isNull() & parsed_topic.isNull() & parsed_timestamp.isNull()
     return (
         F.when(value.isNull(), F.lit("null_payload"))
         .when(all_null & ~F.coalesce(is_json_object(text), F.lit(False)), F.lit("not_object"))
-        .when(parsed["text"].isNull(), F.lit("no_text"))
-        .when(event_time(parsed["timestamp"]).isNull(), F.lit("bad_time"))
+        .when(parsed_text.isNull(), F.lit("no_text"))
+        .when(event_time(parsed_timestamp).isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )
 
