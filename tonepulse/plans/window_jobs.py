@@ -18,6 +18,8 @@ from tonepulse.operators.window import recent_window as recent_window_op
 from tonepulse.operators.window import report_window
 from tonepulse.schemas import POSITIVE
 from tonepulse.sources.tables import stored_posts
+from tonepulse.streaming.refresh import refresh_pass
+from tonepulse.workspace import new_run_folder
 
 
 def _window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +107,11 @@ def volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def positive_share_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive share of the window per five minutes, dense from first to last."""
     return reports.positive_share_per_bucket(_window(spark, data_dir), 300)
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard pass: snapshot the window once, rewrite every report table.
+
+    Returns the headline row (label percentages and window size).
+    """
+    return refresh_pass(spark, stored_posts(spark, data_dir), new_run_folder(spark, "dashboard"), 0)
