@@ -14,12 +14,13 @@ from tonepulse.streaming.ingest import LIVE_TRIGGER, start_ingest
 from tonepulse.streaming.refresh import live_window_steps
 from tonepulse.streaming.state import BatchSnapshots, RecentWindow, RunningCounts
 
-# Arrival order on the bus, newest first: receive time, then position.
-NEWEST_ARRIVAL_FIRST = [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
+def newest_arrival_first() -> list:
+    """Arrival order on the bus, newest first: receive time, then position."""
+    return [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
 
 
 def recent_window_state(spark: SparkSession, root: str) -> RecentWindow:
-    return RecentWindow(BatchSnapshots(spark, f"{root}/window", INGESTED_POST), NEWEST_ARRIVAL_FIRST)
+    return RecentWindow(BatchSnapshots(spark, f"{root}/window", INGESTED_POST), newest_arrival_first())
 
 
 def start_live_refresh(
