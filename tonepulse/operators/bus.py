@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonepulse.functions.payload import decode_payload, encode_post, parse_outcome, with_parsed_payload
 from tonepulse.functions.timecols import MICROS_PER_SECOND, bucket_start, event_time
+from tonepulse.operators.partitioning import spread
 from tonepulse.schemas import POSTS_TOPIC
 
 
@@ -20,6 +21,11 @@ def on_topic(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
+def _spread_batch(records: DataFrame) -> DataFrame:
+    """Spread records by bus position for parsing (streams keep their source's partitioning)."""
+    return spread(records, ["partition", "offset"])
+
+
 def decoded(records: DataFrame) -> DataFrame:
     """Bus position and the payload decoded as UTF-8 text."""
     return records.select("partition", "offset", decode_payload(F.col("value")).alias("value"))
@@ -32,13 +38,16 @@ def parsed_posts(records: DataFrame, with_author: bool = False, keep: tuple[str,
     ``record_time``) or ``value``. Parsing happens once per record.
     """
     carried = [F.col("timestamp").alias("record_time") if c == "timestamp" else F.col(c) for c in keep]
-    staged = records.select("partition", "offset", *carried, decode_payload(F.col("value")).alias("_payload"))
+    needed = ["partition", "offset", "value", *[c for c in keep if c != "value"]]
+    staged = _spread_batch(records.select(*needed)).select(
+        "partition", "offset", *carried, decode_payload(F.col("value")).alias("_payload")
+    )
     return with_parsed_payload(staged, "_payload", with_author).drop("_payload")
 
 
 def with_outcome(records: DataFrame) -> DataFrame:
     """Every record with its parse outcome (ok, bad_time, no_text, not_object, null_payload)."""
-    staged = records.select(
+    staged = _spread_batch(records.select("partition", "offset", "value", "timestamp")).select(
         "partition", "offset", "value", F.col("timestamp").alias("record_time"),
         decode_payload(F.col("value")).alias("_payload"),
     )

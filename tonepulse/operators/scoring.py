@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonepulse.functions.text import tokens
+from tonepulse.operators.partitioning import spread
 from tonepulse.schemas import NEGATIVE, NEUTRAL, POSITIVE
 
 # Negation words that flip and halve a following tone word.
@@ -94,7 +95,8 @@ def hit_sums(posts: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon)
         ),
     )
     exploded = (
-        posts.select(*keys, tokens(F.col(text)).alias("_toks"))
+        spread(posts.select(*keys, text), keys)
+        .select(*keys, tokens(F.col(text)).alias("_toks"))
         .select(*keys, F.explode(in_context).alias("_t"))
         .select(*keys, "_t.*")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonepulse.functions.text import code_points, is_blank, strip_white_space, words
 from tonepulse.functions.timecols import utc_day
+from tonepulse.operators.partitioning import spread
 from tonepulse.operators.ranking import top_k_per_group
 from tonepulse.operators.reports import share_pct
 from tonepulse.operators.window import drop_invalid_time
@@ -23,7 +24,7 @@ SAMPLE_SEED = 20250601
 
 
 def _word_occurrences(posts: DataFrame) -> DataFrame:
-    return posts.select("sentiment", F.explode(words(F.col("text"))).alias("word"))
+    return spread(posts.select("sentiment", "text")).select("sentiment", F.explode(words(F.col("text"))).alias("word"))
 
 
 def word_counts_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
