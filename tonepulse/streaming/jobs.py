@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tonepulse.functions.timecols import bucket_start, event_time
@@ -58,9 +61,7 @@ def start_topic_sentiment_counts(
     Totals are a per-batch snapshot under ``root/totals``; the keys a batch
     changed are emitted with their new totals to ``root/updates``.
     """
-    counts = RunningCounts(
-        BatchSnapshots(spark, f"{root}/totals", _count_schema(("topic", "sentiment"))), ["topic", "sentiment"]
-    )
+    counts = RunningCounts(topic_sentiment_totals(spark, root), ["topic", "sentiment"])
     updates = BatchStore(spark, f"{root}/updates")
 
     def step(labelled: DataFrame, batch_id: int) -> None:
@@ -75,10 +76,14 @@ def start_topic_sentiment_counts(
     )
 
 
-def _count_schema(keys):
-    from pyspark.sql import types as T
+def count_schema(keys: Sequence[str], count: str = "nb_messages") -> T.StructType:
+    """Schema of a running-count snapshot: string keys and a long count."""
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(count, T.LongType())])
+
 
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("nb_messages", T.LongType())])
+def topic_sentiment_totals(spark: SparkSession, root: str) -> BatchSnapshots:
+    """The running (topic, label) totals kept by start_topic_sentiment_counts under root."""
+    return BatchSnapshots(spark, f"{root}/totals", count_schema(("topic", "sentiment")))
 
 
 def posts_stream(records: DataFrame, with_author: bool = False) -> DataFrame:
