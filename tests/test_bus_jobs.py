@@ -146,3 +146,20 @@ def test_top_authors_ranks_by_count_then_name(spark, sf001):
     assert rows[0].nb_messages >= rows[-1].nb_messages
     counts = bus_jobs.author_activity(spark, sf001).where(F.col("author") == rows[0].author).first()
     assert counts.nb_messages == rows[0].nb_messages
+
+
+def test_quarantine_rate_matches_reference(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "post_stream.parquet"), columns=["topic", "value", "timestamp"]).to_pylist()
+    want = Counter()
+    bad = Counter()
+    for r in table:
+        if r["topic"] != "social_posts":
+            continue
+        minute = r["timestamp"].replace(second=0, microsecond=0, tzinfo=None)
+        want[minute] += 1
+        bad[minute] += reference_parse(r["value"])[1] is None
+    got = {r.minute: r for r in bus_jobs.quarantine_rate_by_minute(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for minute, n in want.items():
+        assert (got[minute].nb_records, got[minute].nb_quarantined) == (n, bad[minute])
+        assert math.isclose(got[minute].pct, 100.0 * bad[minute] / n)

@@ -35,3 +35,10 @@ def test_job_matches_sql(spark, sf001, module, name):
 def test_job_matches_sql_on_odd_rows(spark, data_root, module, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(module, name)(spark, odd), odd, name)
+
+
+@pytest.mark.parametrize("module,name", [(scoring_jobs, "label_drift"), (history_jobs, "topic_daily_positive_share_change")])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_job_matches_sql(spark, data_root, folder, module, name):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(getattr(module, name)(spark, data_dir), data_dir, name)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonepulse.functions.timecols import bucket_start
 from tonepulse.operators import bus
 from tonepulse.operators.ranking import top_k
 from tonepulse.operators.reports import share_pct
@@ -122,3 +123,13 @@ def approx_distinct_authors_per_topic(spark: SparkSession, data_dir: str, rsd: f
     """Estimated distinct authors per post topic (HyperLogLog++)."""
     posts = bus.authored_posts(_posts_topic(spark, data_dir)).where(F.col("topic").isNotNull())
     return posts.groupBy("topic").agg(F.approx_count_distinct("author", rsd).alias("distinct_authors"))
+
+
+def quarantine_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC minute of arrival: records, records quarantined, and their share."""
+    outcomes = bus.with_outcome(_posts_topic(spark, data_dir))
+    total = F.count(F.lit(1))
+    rejected = F.count_if(F.col("text").isNull())
+    return outcomes.groupBy(bucket_start(F.col("record_time"), 60).alias("minute")).agg(
+        total.alias("nb_records"), rejected.alias("nb_quarantined"), share_pct(rejected, total).alias("pct")
+    )

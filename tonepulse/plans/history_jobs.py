@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonepulse.functions.timecols import bucket_index, bucket_start, utc_day
@@ -133,3 +133,18 @@ def topic_volume_per_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.groupBy(bucket_start(F.col("datetime"), 300).alias("bucket"), "topic").agg(
         F.count(F.lit(1)).alias("nb_messages")
     )
+
+
+def topic_daily_positive_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC event day: posts, positive share, and its change from the topic's previous day.
+
+    The change is null on a topic's first day with posts. The ordered window
+    runs over the daily aggregates (topics x days), never over raw posts.
+    """
+    posts = _usable(spark, data_dir).where(F.col("topic").isNotNull())
+    daily = posts.groupBy("topic", utc_day(F.col("datetime")).alias("day")).agg(
+        F.count(F.lit(1)).alias("nb_messages"), F.count_if(F.col("sentiment") == POSITIVE).alias("_pos")
+    )
+    shares = daily.withColumn("pos_pct", reports.share_pct(F.col("_pos"), F.col("nb_messages")))
+    previous = F.lag("pos_pct").over(Window.partitionBy("topic").orderBy("day"))
+    return shares.select("topic", "day", "nb_messages", "pos_pct", (F.col("pos_pct") - previous).alias("pos_pct_change"))
