@@ -19,14 +19,18 @@ from tonepulse.schemas import RECENT_WINDOW_ROWS
 def recent_window(posts: DataFrame, n: int | None = RECENT_WINDOW_ROWS, newest_first: Sequence[Column] | None = None) -> DataFrame:
     """The n newest posts by arrival; all posts when n is None.
 
-    ``newest_first`` orders posts newest first and must be unique; it defaults
-    to ``seq`` descending. Spark plans this as a distributed top-k
-    (TakeOrderedAndProject): each task keeps its own n newest rows.
+    By default arrival is the unique ``seq``. The cut-off (the n-th largest
+    seq) comes from a scalar subquery that ranks the seq column alone; the
+    posts are then filtered at the scan, so no task has to merge the top rows
+    of every other task with their texts. ``newest_first`` orders posts by
+    another unique key, newest first, planned as a distributed top-k.
     """
     if n is None:
         return posts
-    order = list(newest_first) if newest_first is not None else [F.col("seq").desc()]
-    return posts.orderBy(*order).limit(n)
+    if newest_first is None:
+        cutoff = posts.select("seq").orderBy(F.col("seq").desc()).limit(n).select(F.min("seq"))
+        return posts.where(F.col("seq") >= cutoff.scalar())
+    return posts.orderBy(*newest_first).limit(n)
 
 
 def with_event_time(posts: DataFrame, timestamp: str = "timestamp", datetime: str = "datetime") -> DataFrame:
