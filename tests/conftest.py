@@ -7,18 +7,18 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tonepulse-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tonepulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", scratch)
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tonepulse-tests-"))
     yield session
     session.stop()
 

@@ -5,7 +5,6 @@ and the publishing of archive posts to the bus.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from tonepulse.sources.store import BatchStore, VersionedTable
 from tonepulse.sources.tables import bus_records, lexicon, post_archive, stored_posts
 from tonepulse.workspace import new_run_folder
 
-log = logging.getLogger(__name__)
-
 # Stored posts per micro-batch when stored_posts is replayed as appends.
 APPEND_BATCH_ROWS = 1000
 # Stored posts per batch folder in the fragmented store that compaction rewrites.
@@ -53,9 +50,10 @@ def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BatchStore(spark, new_run_folder(spark, "append_batch"))
     posts = stored_posts(spark, data_dir)
     batches = posts.withColumn("batch_id", F.floor(F.col("seq") / APPEND_BATCH_ROWS).cast("long"))
+    run = store.root
     counts = store.write_batches(batches)
-    for row in counts.orderBy("batch_id").collect():
-        log.info("batch %s: %d rows", row["batch_id"], row["rows"])
+    # The rows written per batch are kept as a small report table beside the store.
+    counts.write.mode("overwrite").parquet(f"{run}_batch_rows")
     for row in counts.orderBy("batch_id").limit(2).collect():
         store.write_batch(batches.where(F.col("batch_id") == row["batch_id"]).drop("batch_id"), row["batch_id"])
     return store.read().select("batch_id", *STORED_COLUMNS)
