@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tonepulse.operators import reports
@@ -86,3 +88,40 @@ def test_empty_window_gives_zero_headline(posts):
     k = reports.sentiment_kpis(empty).first()
     assert (k.total, k.pos_pct, k.neg_pct, k.neu_pct) == (0, 0.0, 0.0, 0.0)
     assert reports.volume_per_bucket(empty, 60).count() == 0
+
+
+POST = st.tuples(
+    st.sampled_from(["tech", "Tech", " sport", "music", "", None]),
+    st.sampled_from(["POSITIF", "NEGATIF", "NEUTRE"]),
+    st.one_of(
+        st.none(),
+        st.just(float("nan")),
+        st.floats(min_value=1748736000.0, max_value=1748736000.0 + 3 * 3600, allow_nan=False),
+        st.just(1748736000123.0),
+    ),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(POST, min_size=0, max_size=60), st.integers(min_value=1, max_value=70))
+def test_report_invariants(spark, rows, n):
+    df = spark.createDataFrame(
+        [(i + 1, t, s, ts, f"post {i}") for i, (t, s, ts) in enumerate(rows)],
+        "seq long, topic string, sentiment string, timestamp double, text string",
+    )
+    window = report_window(df, n).cache()
+    total = window.count()
+    k = reports.sentiment_kpis(window).first()
+    assert k.total == total
+    if total:
+        assert k.pos_pct + k.neg_pct + k.neu_pct == pytest.approx(100.0)
+        assert sum(r.pct for r in reports.sentiment_share(window).collect()) == pytest.approx(100.0)
+    assert sum(r.nb_messages for r in reports.volume_per_bucket(window, 60).collect()) == total
+    with_topic = window.where(F.col("topic").isNotNull()).count()
+    matrix = reports.topic_sentiment_matrix(window).collect()
+    assert sum(r.NEGATIF + r.NEUTRE + r.POSITIF for r in matrix) == with_topic
+    per_topic = {}
+    for r in reports.topic_sentiment_share(window).collect():
+        per_topic[r.topic] = per_topic.get(r.topic, 0.0) + r.pct
+    assert all(v == pytest.approx(100.0) for v in per_topic.values())
+    window.unpersist()
