@@ -39,11 +39,17 @@ def report_tables(snapshot: DataFrame, newest_first: list[Column]) -> dict[str,
     }
 
 
+# Timelines can be long (one far-off time widens them); every other report is
+# bounded by the number of labels, topics or feed rows and is written as one file.
+UNBOUNDED_REPORTS = {"volume_per_minute", "positive_share_over_time"}
+
+
 def write_reports(snapshot: DataFrame, reports_root: str, newest_first: list[Column]) -> DataFrame:
     """Replace every report table under reports_root; returns the headline KPIs."""
     tables = report_tables(snapshot, newest_first)
     for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{reports_root.rstrip('/')}/{name}")
+        out = table if name in UNBOUNDED_REPORTS else table.coalesce(1)
+        out.write.mode("overwrite").parquet(f"{reports_root.rstrip('/')}/{name}")
     return snapshot.sparkSession.read.parquet(f"{reports_root.rstrip('/')}/sentiment_kpis")
 
 
