@@ -43,7 +43,7 @@ def _label_name(index: str):
     return name
 
 
-def text_pipeline(reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
+def text_pipeline(reg_param: float = 0.1, max_iter: int = 30) -> Pipeline:
     tokens = RegexTokenizer(inputCol="_norm", outputCol="_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=False)
     counts = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=HASH_FEATURES)
     assembled = VectorAssembler(inputCols=["_tf", *LEXICON_FEATURES], outputCol="features")
