@@ -30,7 +30,7 @@ def _as_text(v):
     return None
 
 
-def reference_parse(raw):
+def brute_force_parse(raw):
     """(outcome, text, topic, timestamp) of one payload, by the documented rules."""
     if raw is None:
         return "null_payload", None, None, None
@@ -66,9 +66,9 @@ def _same_ts(a, b):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_posts_matches_reference(spark, data_root, folder):
+def test_parse_posts_matches_brute_force(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    want = {(r["partition"], r["offset"]): reference_parse(r["value"]) for r in _records(data_dir)}
+    want = {(r["partition"], r["offset"]): brute_force_parse(r["value"]) for r in _records(data_dir)}
     got = {(r.partition, r.offset): r for r in bus_jobs.parse_posts(spark, data_dir).collect()}
     assert got.keys() == want.keys()
     for key, (_, text, topic, ts) in want.items():
@@ -78,9 +78,9 @@ def test_parse_posts_matches_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_error_summary_matches_reference(spark, data_root, folder):
+def test_parse_error_summary_matches_brute_force(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    want = Counter(reference_parse(r["value"])[0] for r in _records(data_dir))
+    want = Counter(brute_force_parse(r["value"])[0] for r in _records(data_dir))
     got = {r.outcome: r.nb_records for r in bus_jobs.parse_error_summary(spark, data_dir).collect()}
     assert got == dict(want)
 
@@ -148,7 +148,7 @@ def test_top_authors_ranks_by_count_then_name(spark, sf001):
     assert counts.nb_messages == rows[0].nb_messages
 
 
-def test_quarantine_rate_matches_reference(spark, sf001):
+def test_quarantine_rate_matches_brute_force(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "post_stream.parquet"), columns=["topic", "value", "timestamp"]).to_pylist()
     want = Counter()
     bad = Counter()
@@ -157,7 +157,7 @@ def test_quarantine_rate_matches_reference(spark, sf001):
             continue
         minute = r["timestamp"].replace(second=0, microsecond=0, tzinfo=None)
         want[minute] += 1
-        bad[minute] += reference_parse(r["value"])[1] is None
+        bad[minute] += brute_force_parse(r["value"])[1] is None
     got = {r.minute: r for r in bus_jobs.quarantine_rate_by_minute(spark, sf001).collect()}
     assert set(got) == set(want)
     for minute, n in want.items():

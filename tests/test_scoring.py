@@ -45,7 +45,7 @@ def _clamp(v):
     return max(Fraction(-1), min(Fraction(1), v))
 
 
-def reference_polarity(text, tone, boost):
+def brute_force_polarity(text, tone, boost):
     """The scoring rules read literally, in exact fractions."""
     if text is None:
         return 0.0
@@ -93,7 +93,7 @@ def test_matches_brute_force_on_generated_texts(spark, small_lexicon, texts):
     posts = spark.createDataFrame(list(enumerate(texts)), "seq long, text string")
     got = {r.seq: r.polarity for r in with_polarity(posts, ["seq"], small_lexicon).collect()}
     for i, text in enumerate(texts):
-        assert got[i] == reference_polarity(text, TONE, BOOST), text
+        assert got[i] == brute_force_polarity(text, TONE, BOOST), text
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -106,7 +106,7 @@ def test_matches_brute_force_on_stored_texts(spark, data_root, folder):
     lex = Lexicon(spark.read.parquet(os.path.join(data_dir, "lexicon.parquet")))
     got = {r.seq: r.polarity for r in with_polarity(posts, ["seq"], lex).collect()}
     for row in pq.read_table(os.path.join(data_dir, "stored_posts.parquet"), columns=["seq", "text"]).to_pylist():
-        assert got[row["seq"]] == reference_polarity(row["text"], tone, boost), row
+        assert got[row["seq"]] == brute_force_polarity(row["text"], tone, boost), row
 
 
 def test_partitioning_changes_nothing(spark, sf001):

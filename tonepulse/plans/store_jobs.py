@@ -84,10 +84,13 @@ def upsert_posts_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     Load A is written to an empty store, load B is merged on (partition,
     offset), and merging B again changes nothing.
     """
-    table = VersionedTable.create(spark, new_run_folder(spark, "upsert_store"))
-    labelled = labelled_records(bus_records(spark, data_dir), Lexicon(lexicon(spark, data_dir))).select(
+    run = new_run_folder(spark, "upsert_store")
+    table = VersionedTable.create(spark, f"{run}/store")
+    # Records are parsed and labelled once; both loads read the staged labels.
+    labelled_records(bus_records(spark, data_dir), Lexicon(lexicon(spark, data_dir))).select(
         "record_time", *LABELLED_RECORD_COLUMNS
-    )
+    ).write.parquet(f"{run}/labelled")
+    labelled = spark.read.parquet(f"{run}/labelled")
     load_a = labelled.where(F.col("record_time") < F.lit(LOAD_A_END)).drop("record_time")
     load_b = labelled.where(F.col("record_time") >= F.lit(LOAD_B_START)).drop("record_time")
     keys = ["partition", "offset"]

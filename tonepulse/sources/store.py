@@ -105,9 +105,13 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing committed in {self.root}")
         return self.spark.read.parquet(self.version_path(v))
 
-    def commit(self, content: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write content as the next version, then make it current."""
-        current = self.current_version()
+    def commit(self, content: DataFrame, partition_by: list[str] | None = None, current: int | None = None) -> int:
+        """Write content as the next version, then make it current.
+
+        ``current`` is the version the content was derived from, when known.
+        """
+        if current is None:
+            current = self.current_version()
         version = 0 if current is None else current + 1
         writer = content.write.mode("errorifexists")
         if partition_by:
@@ -123,10 +127,11 @@ class VersionedTable:
         Merging the same updates again yields the same content.
         """
         fresh = updates.dropDuplicates(keys)
-        if self.current_version() is None:
+        current = self.current_version()
+        if current is None:
             return self.commit(fresh)
-        kept = self.read().join(fresh.select(*keys), keys, "left_anti")
-        return self.commit(kept.unionByName(fresh))
+        kept = self.read(current).join(fresh.select(*keys), keys, "left_anti")
+        return self.commit(kept.unionByName(fresh), current=current)
 
     def compact(self, columns: list[str] | None = None, files: int | None = None) -> int:
         """Rewrite the current content as a new version in few large files.
@@ -135,9 +140,10 @@ class VersionedTable:
         up to spark.sql.files.maxPartitionBytes and writes one file per split,
         with no shuffle; ``files`` coalesces to that many files instead.
         """
-        content = self.read()
+        current = self.current_version()
+        content = self.read(current)
         if columns:
             content = content.select(*columns)
         if files:
             content = content.coalesce(files)
-        return self.commit(content)
+        return self.commit(content, current=current)
