@@ -147,3 +147,41 @@ class VersionedTable:
         if files:
             content = content.coalesce(files)
         return self.commit(content, current=current)
+
+
+class MongoCollectionStore:
+    """The post store as a MongoDB collection, through the MongoDB Spark connector.
+
+    Rows are written with a deterministic ``_id`` built from ``id_columns``
+    and replaced on write, so a replayed batch overwrites its own documents
+    instead of adding copies. Needs the ``mongo-spark-connector`` package on
+    the classpath. Offers the same write_batch and read as BatchStore.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, database: str, collection: str, id_columns: list[str]):
+        self.spark = spark
+        self.options = {"connection.uri": uri, "database": database, "collection": collection}
+        self.id_columns = id_columns
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
+        if batch.isEmpty():
+            return 0
+        rows = Observation(f"mongo_rows_{int(batch_id)}")
+        doc_id = F.concat_ws("-", *[F.col(c).cast("string") for c in self.id_columns])
+        documents = batch.withColumn("_id", doc_id).withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+        (
+            documents.observe(rows, F.count(F.lit(1)).alias("rows"))
+            .write.format("mongodb")
+            .options(**self.options)
+            .option("operationType", "replace")
+            .option("idFieldList", "_id")
+            .mode("append")
+            .save()
+        )
+        return int(rows.get["rows"])
+
+    def read(self, schema=None) -> DataFrame:
+        reader = self.spark.read.format("mongodb").options(**self.options)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load()
