@@ -114,4 +114,4 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the headline row (label percentages and window size).
     """
-    return refresh_pass(spark, stored_posts(spark, data_dir), new_run_folder(spark, "dashboard"), 0)
+    return refresh_pass(spark, stored_posts(spark, data_dir), new_run_folder(spark, "dashboard"), "0")

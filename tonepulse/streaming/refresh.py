@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +54,13 @@ def write_reports(snapshot: DataFrame, reports_root: str, newest_first: list[Col
     return snapshot.sparkSession.read.parquet(f"{reports_root.rstrip('/')}/sentiment_kpis")
 
 
-def refresh_pass(spark: SparkSession, posts: DataFrame, out_root: str, pass_id: int) -> DataFrame:
-    """One pass over stored posts (with seq): snapshot the window, rewrite the reports."""
+def refresh_pass(spark: SparkSession, posts: DataFrame, out_root: str, pass_id: str) -> DataFrame:
+    """One pass over stored posts (with seq): snapshot the window, rewrite the reports.
+
+    ``pass_id`` names the pass's snapshot folder and must be new for each pass.
+    """
     snapshot_path = f"{out_root.rstrip('/')}/snapshots/pass={pass_id}"
-    report_window(posts).write.mode("overwrite").parquet(snapshot_path)
+    report_window(posts).write.mode("errorifexists").parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
     newest_first = [F.col("datetime").desc(), F.col("seq").desc()]
     return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", newest_first)
@@ -71,12 +75,13 @@ def run_refresh_loop(
     read_posts: Callable[[SparkSession, str], DataFrame] = stored_posts,
 ) -> None:
     """Repeat the refresh pass, pausing every_seconds between passes."""
-    pass_id = 0
-    while passes is None or pass_id < passes:
+    run = uuid.uuid4().hex
+    done = 0
+    while passes is None or done < passes:
         started = time.monotonic()
-        headline = refresh_pass(spark, read_posts(spark, data_dir), out_root, pass_id).first()
-        log.info("refresh pass %d: %s in %.1fs", pass_id, headline, time.monotonic() - started)
-        pass_id += 1
+        headline = refresh_pass(spark, read_posts(spark, data_dir), out_root, f"{run}-{done}").first()
+        log.info("refresh pass %d: %s in %.1fs", done, headline, time.monotonic() - started)
+        done += 1
         time.sleep(every_seconds)
 
 
