@@ -23,3 +23,10 @@ def test_publish_then_ingest_from_the_command_line(spark, sf001):
 
     main(["refresh", "--data", sf001, "--out", f"{run}/dash", "--every", "0", "--passes", "2"])
     assert spark.read.parquet(f"{run}/dash/reports/latest_messages").count() == 50
+
+    main(["refresh", "--store", f"{run}/store", "--out", f"{run}/live", "--every", "0", "--passes", "1"])
+    headline = spark.read.parquet(f"{run}/live/reports/sentiment_kpis").first()
+    store = spark.read.parquet(f"{run}/store")
+    newest = store.orderBy(F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()).limit(2000)
+    usable = newest.where(F.col("timestamp").between(-9223372036, 9223372036))
+    assert headline.total == usable.count()

@@ -88,3 +88,15 @@ def test_published_lines_parse_back(spark, data_root):
     back = with_parsed_payload(lines, "payload", with_author=True)
     cols = ["author", "topic", "text", "timestamp"]
     assert _rows(back, cols) == _rows(post_archive(spark, odd), cols)
+
+
+def test_newest_batches_hold_the_recent_window(spark):
+    store = BatchStore(spark, new_run_folder(spark, "test_newest"))
+    rows = spark.range(0, 95).select(F.col("id").alias("seq"), (F.col("id") / 10).cast("long").alias("batch_id"))
+    store.write_batches(rows)
+    for n in (1, 10, 11, 25, 95, 500):
+        got = store.newest_batches(n)
+        kept = {r.seq for r in got.collect()}
+        newest = set(range(95 - min(n, 95), 95))
+        assert newest <= kept
+        assert len(kept) - min(n, 95) < 10

@@ -2,7 +2,7 @@
 
     python -m tonepulse.cli ingest  --source S --store D --checkpoint C --lexicon L
     python -m tonepulse.cli live    --source S --root R --lexicon L
-    python -m tonepulse.cli refresh --data DIR --out R [--every 3]
+    python -m tonepulse.cli refresh (--data DIR | --store S) --out R [--every 3]
     python -m tonepulse.cli publish --archive A --topic social_posts (--kafka H | --out D)
 
 A source is a Kafka bootstrap address (``kafka://host:port``) or a folder of
@@ -15,12 +15,13 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tonepulse.schemas import LEXICON, POSTS_TOPIC
+from tonepulse.plans.store_jobs import publish_archive_posts
+from tonepulse.schemas import ARCHIVED_POST, LEXICON, POSTS_TOPIC
 from tonepulse.sources.bus import read_stream
 from tonepulse.sources.tables import read_declared
 from tonepulse.streaming.ingest import LIVE_TRIGGER, start_ingest
 from tonepulse.streaming.jobs import start_live_refresh
-from tonepulse.streaming.refresh import REFRESH_SECONDS, run_refresh_loop
+from tonepulse.streaming.refresh import REFRESH_SECONDS, run_refresh_loop, run_store_refresh_loop
 
 KAFKA_PREFIX = "kafka://"
 
@@ -56,7 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--once", action="store_true", help="read what is available, then stop")
 
     refresh = commands.add_parser("refresh", help="repeat the dashboard pass over stored posts")
-    refresh.add_argument("--data", required=True)
+    source = refresh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder holding the stored_posts table")
+    source.add_argument("--store", help="an ingest store (batch folders)")
     refresh.add_argument("--out", required=True)
     refresh.add_argument("--every", type=float, default=REFRESH_SECONDS)
     refresh.add_argument("--passes", type=int, help="stop after this many passes")
@@ -82,11 +85,11 @@ def main(argv: list[str] | None = None) -> None:
         records = _records(spark, args.source, args.topic, args.starting_offsets)
         start_live_refresh(spark, records, args.root, lexicon, trigger=args.trigger, available_now=args.once).awaitTermination()
     elif args.command == "refresh":
-        run_refresh_loop(spark, args.data, args.out, every_seconds=args.every, passes=args.passes)
+        if args.store:
+            run_store_refresh_loop(spark, args.store, args.out, every_seconds=args.every, passes=args.passes)
+        else:
+            run_refresh_loop(spark, args.data, args.out, every_seconds=args.every, passes=args.passes)
     elif args.command == "publish":
-        from tonepulse.plans.store_jobs import publish_archive_posts
-        from tonepulse.schemas import ARCHIVED_POST
-
         archive = read_declared(spark, args.archive, ARCHIVED_POST)
         publish_archive_posts(archive, topic=args.topic, kafka_servers=args.kafka, path=args.out)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,22 @@ class BatchStore:
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.batch_path(batch_id))
 
+    def newest_batches(self, rows: int) -> DataFrame:
+        """The rows of the newest batches that together hold at least ``rows`` rows.
+
+        Batch ids grow with arrival, so these batches hold the newest rows.
+        Rows per batch come from the files' metadata; the cumulative count runs
+        over one row per batch, and the chosen batches are read through
+        partition pruning instead of scanning the whole store.
+        """
+        per_batch = self.read().groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("_rows"))
+        newer = Window.orderBy(F.col(BATCH_COLUMN).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = per_batch.withColumn("_newer_rows", F.sum("_rows").over(newer))
+        # The oldest batch needed is the newest one at which the running count reaches rows.
+        enough = running.where(F.col("_newer_rows") >= rows).agg(F.max(BATCH_COLUMN)).first()[0]
+        store = self.read()
+        return store if enough is None else store.where(F.col(BATCH_COLUMN) >= F.lit(int(enough)))
+
 
 class VersionedTable:
     """A table whose content is replaced atomically by committing new versions."""

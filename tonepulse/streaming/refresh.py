@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonepulse.operators import reports
-from tonepulse.operators.window import drop_invalid_time, report_window
+from tonepulse.operators.window import drop_invalid_time, recent_window, report_window
+from tonepulse.schemas import RECENT_WINDOW_ROWS
+from tonepulse.sources.store import BatchStore
 from tonepulse.sources.tables import stored_posts
 
 log = logging.getLogger(__name__)
@@ -66,6 +68,20 @@ def refresh_pass(spark: SparkSession, posts: DataFrame, out_root: str, pass_id:
     return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", newest_first)
 
 
+def store_refresh_pass(spark: SparkSession, store_root: str, out_root: str, pass_id: str) -> DataFrame:
+    """One pass over an ingest store: window from its newest batches, rewrite the reports.
+
+    Only the newest batch folders that hold the window are read, so a pass
+    costs the same however long the store's history is.
+    """
+    arrival = [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
+    newest = BatchStore(spark, store_root).newest_batches(RECENT_WINDOW_ROWS)
+    snapshot_path = f"{out_root.rstrip('/')}/snapshots/pass={pass_id}"
+    drop_invalid_time(recent_window(newest, RECENT_WINDOW_ROWS, arrival)).write.mode("errorifexists").parquet(snapshot_path)
+    snapshot = spark.read.parquet(snapshot_path)
+    return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", [F.col("datetime").desc(), *arrival])
+
+
 def run_refresh_loop(
     spark: SparkSession,
     data_dir: str,
@@ -101,3 +117,17 @@ def live_window_steps(spark: SparkSession, window, reports_root: str) -> Callabl
         write_reports(drop_invalid_time(snapshot), reports_root, newest_first)
 
     return step
+
+
+def run_store_refresh_loop(
+    spark: SparkSession, store_root: str, out_root: str, every_seconds: float = REFRESH_SECONDS, passes: int | None = None
+) -> None:
+    """Repeat the refresh pass over an ingest store, pausing every_seconds between passes."""
+    run = uuid.uuid4().hex
+    done = 0
+    while passes is None or done < passes:
+        started = time.monotonic()
+        headline = store_refresh_pass(spark, store_root, out_root, f"{run}-{done}").first()
+        log.info("store refresh pass %d: %s in %.1fs", done, headline, time.monotonic() - started)
+        done += 1
+        time.sleep(every_seconds)
