@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,12 +48,23 @@ def report_tables(snapshot: DataFrame, newest_first: list[Column]) -> dict[str,
 UNBOUNDED_REPORTS = {"volume_per_minute", "positive_share_over_time"}
 
 
+# Report tables are small jobs over one snapshot; they are submitted together
+# so Spark runs them concurrently instead of one after another.
+PARALLEL_REPORT_WRITES = 8
+
+
 def write_reports(snapshot: DataFrame, reports_root: str, newest_first: list[Column]) -> DataFrame:
     """Replace every report table under reports_root; returns the headline KPIs."""
     tables = report_tables(snapshot, newest_first)
-    for name, table in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, table = item
         out = table if name in UNBOUNDED_REPORTS else table.coalesce(1)
         out.write.mode("overwrite").parquet(f"{reports_root.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_REPORT_WRITES) as pool:
+        for done in [pool.submit(write, item) for item in tables.items()]:
+            done.result()
     return snapshot.sparkSession.read.parquet(f"{reports_root.rstrip('/')}/sentiment_kpis")
 
 
