@@ -72,13 +72,16 @@ class BatchStore:
         """The rows of the newest batches that together hold at least ``rows`` rows.
 
         Batch ids grow with arrival, so these batches hold the newest rows.
-        Rows per batch come from the files' metadata; the cumulative count runs
-        over one row per batch, and the chosen batches are read through
+        Every stored batch has at least one row, so the newest ``rows`` batches
+        always suffice: rows per batch come from the files' metadata, a
+        distributed top-k keeps those batches, and the running count runs over
+        at most ``rows`` small rows. The chosen batches are then read through
         partition pruning instead of scanning the whole store.
         """
         per_batch = self.read().groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("_rows"))
+        newest = per_batch.orderBy(F.col(BATCH_COLUMN).desc()).limit(rows)
         newer = Window.orderBy(F.col(BATCH_COLUMN).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = per_batch.withColumn("_newer_rows", F.sum("_rows").over(newer))
+        running = newest.withColumn("_newer_rows", F.sum("_rows").over(newer))
         # The oldest batch needed is the newest one at which the running count reaches rows.
         enough = running.where(F.col("_newer_rows") >= rows).agg(F.max(BATCH_COLUMN)).first()[0]
         store = self.read()
