@@ -87,7 +87,10 @@ def test_empty_window_gives_zero_headline(posts):
     empty = report_window(posts.where("seq < 0"))
     k = reports.sentiment_kpis(empty).first()
     assert (k.total, k.pos_pct, k.neg_pct, k.neu_pct) == (0, 0.0, 0.0, 0.0)
-    assert reports.volume_per_bucket(empty, 60).count() == 0
+    volume = reports.volume_per_bucket(empty, 60)
+    assert volume.count() == 0
+    assert dict(volume.dtypes) == {"datetime": "timestamp", "nb_messages": "bigint"}
+    assert dict(reports.positive_share_per_bucket(empty, 300).dtypes) == {"datetime": "timestamp", "pos_pct": "double"}
 
 
 POST = st.tuples(

@@ -127,11 +127,8 @@ def _dense(snapshot: DataFrame, width_seconds: int, measures: dict[str, Column],
     if bounds is None:
         # Two numbers, the first and last occupied bucket, size the spine.
         row = counts.agg(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi")).first()
-        if row is None or row["lo"] is None:
-            return spark.range(0).select(
-                F.timestamp_micros(F.col("id")).alias("datetime"), *[F.lit(None).alias(k) for k in measures]
-            ).limit(0)
-        first, last = int(row["lo"]), int(row["hi"])
+        # An empty snapshot gives an empty spine, with the same columns and types.
+        first, last = (0, -1) if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
     else:
         first, last = bounds
         counts = counts.where(F.col("_bucket").between(first, last))
