@@ -11,4 +11,4 @@ Every step is a DataFrame or Structured Streaming operator; nothing collects
 posts to the Spark driver.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
