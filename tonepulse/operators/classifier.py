@@ -65,13 +65,26 @@ def text_features(posts: DataFrame, keys: Sequence[str], lexicon: Lexicon, text:
     )
 
 
-def train(posts: DataFrame, keys: Sequence[str], lexicon: Lexicon, text: str = "text", gold: str = "gold") -> PipelineModel:
+def train(
+    posts: DataFrame,
+    keys: Sequence[str],
+    lexicon: Lexicon,
+    text: str = "text",
+    gold: str = "gold",
+) -> PipelineModel:
     """Fit the classifier on posts with a gold label."""
     training = text_features(posts, keys, lexicon, text).withColumn("label", _label_index(gold))
     return text_pipeline().fit(training.where(F.col("label").isNotNull()))
 
 
-def predict(model: PipelineModel, posts: DataFrame, keys: Sequence[str], lexicon: Lexicon, text: str = "text", out: str = "predicted") -> DataFrame:
+def predict(
+    model: PipelineModel,
+    posts: DataFrame,
+    keys: Sequence[str],
+    lexicon: Lexicon,
+    text: str = "text",
+    out: str = "predicted",
+) -> DataFrame:
     """Add the predicted label; the input columns are kept."""
     scored = model.transform(text_features(posts, keys, lexicon, text))
     return scored.select(*posts.columns, _label_name("prediction").alias(out))

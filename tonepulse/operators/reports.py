@@ -96,7 +96,11 @@ def chronological(snapshot: DataFrame, tie: str = "seq") -> DataFrame:
     return snapshot.withColumn("position", F.row_number().over(order).cast("long"))
 
 
-def latest_messages(snapshot: DataFrame, k: int = FEED_ROWS, newest_first: list[Column] | None = None) -> DataFrame:
+def latest_messages(
+    snapshot: DataFrame,
+    k: int = FEED_ROWS,
+    newest_first: list[Column] | None = None,
+) -> DataFrame:
     """The feed: the k newest posts by event time, ties by newest arrival."""
     order = newest_first or [F.col("datetime").desc(), F.col("seq").desc()]
     top = snapshot.orderBy(*order).limit(k)
@@ -105,7 +109,13 @@ def latest_messages(snapshot: DataFrame, k: int = FEED_ROWS, newest_first: list[
     )
 
 
-def bucket_spine(spark: SparkSession, first: int, last: int, width_seconds: int, name: str = "datetime") -> DataFrame:
+def bucket_spine(
+    spark: SparkSession,
+    first: int,
+    last: int,
+    width_seconds: int,
+    name: str = "datetime",
+) -> DataFrame:
     """Every bucket index from first to last inclusive, with its start instant.
 
     Generated by spark.range, split so that no task makes more than
@@ -119,7 +129,13 @@ def bucket_spine(spark: SparkSession, first: int, last: int, width_seconds: int,
     )
 
 
-def _dense(snapshot: DataFrame, width_seconds: int, measures: dict[str, Column], bounds: tuple[int, int] | None, bounded_counts: bool) -> DataFrame:
+def _dense(
+    snapshot: DataFrame,
+    width_seconds: int,
+    measures: dict[str, Column],
+    bounds: tuple[int, int] | None,
+    bounded_counts: bool,
+) -> DataFrame:
     spark = snapshot.sparkSession
     counts = snapshot.groupBy(bucket_index(F.col("datetime"), width_seconds).alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("sentiment") == POSITIVE).alias("_pos")
@@ -140,15 +156,27 @@ def _dense(snapshot: DataFrame, width_seconds: int, measures: dict[str, Column],
     return joined.select("datetime", *[expr.alias(name) for name, expr in measures.items()])
 
 
-def volume_per_bucket(snapshot: DataFrame, width_seconds: int = 60, bounds: tuple[int, int] | None = None, bounded_counts: bool = True) -> DataFrame:
+def volume_per_bucket(
+    snapshot: DataFrame,
+    width_seconds: int = 60,
+    bounds: tuple[int, int] | None = None,
+    bounded_counts: bool = True,
+) -> DataFrame:
     """Posts per bucket, every bucket between the first and last present, 0 if empty.
 
     ``bounds`` fixes the first and last bucket index instead (rows outside are
     left out).
     """
-    return _dense(snapshot, width_seconds, {"nb_messages": F.coalesce(F.col("_n"), F.lit(0)).cast("long")}, bounds, bounded_counts)
+    measures = {"nb_messages": F.coalesce(F.col("_n"), F.lit(0)).cast("long")}
+    return _dense(snapshot, width_seconds, measures, bounds, bounded_counts)
 
 
-def positive_share_per_bucket(snapshot: DataFrame, width_seconds: int = 300, bounds: tuple[int, int] | None = None, bounded_counts: bool = True) -> DataFrame:
+def positive_share_per_bucket(
+    snapshot: DataFrame,
+    width_seconds: int = 300,
+    bounds: tuple[int, int] | None = None,
+    bounded_counts: bool = True,
+) -> DataFrame:
     """Positive percentage of all posts per bucket, dense; 0 for empty buckets."""
-    return _dense(snapshot, width_seconds, {"pos_pct": share_pct(F.col("_pos"), F.col("_n"))}, bounds, bounded_counts)
+    measures = {"pos_pct": share_pct(F.col("_pos"), F.col("_n"))}
+    return _dense(snapshot, width_seconds, measures, bounds, bounded_counts)

@@ -16,7 +16,11 @@ from tonepulse.functions.timecols import event_time
 from tonepulse.schemas import RECENT_WINDOW_ROWS
 
 
-def recent_window(posts: DataFrame, n: int | None = RECENT_WINDOW_ROWS, newest_first: Sequence[Column] | None = None) -> DataFrame:
+def recent_window(
+    posts: DataFrame,
+    n: int | None = RECENT_WINDOW_ROWS,
+    newest_first: Sequence[Column] | None = None,
+) -> DataFrame:
     """The n newest posts by arrival; all posts when n is None.
 
     By default arrival is the unique ``seq``. The cut-off (the n-th largest
@@ -38,11 +42,19 @@ def with_event_time(posts: DataFrame, timestamp: str = "timestamp", datetime: st
     return posts.withColumn(datetime, event_time(F.col(timestamp)))
 
 
-def drop_invalid_time(posts: DataFrame, timestamp: str = "timestamp", datetime: str = "datetime") -> DataFrame:
+def drop_invalid_time(
+    posts: DataFrame,
+    timestamp: str = "timestamp",
+    datetime: str = "datetime",
+) -> DataFrame:
     """Keep posts whose event time is usable, with it as ``datetime``."""
     return with_event_time(posts, timestamp, datetime).where(F.col(datetime).isNotNull())
 
 
-def report_window(posts: DataFrame, n: int | None = RECENT_WINDOW_ROWS, newest_first: Sequence[Column] | None = None) -> DataFrame:
+def report_window(
+    posts: DataFrame,
+    n: int | None = RECENT_WINDOW_ROWS,
+    newest_first: Sequence[Column] | None = None,
+) -> DataFrame:
     """The snapshot every dashboard report reads: cut to n, then drop bad times."""
     return drop_invalid_time(recent_window(posts, n, newest_first))

@@ -45,13 +45,23 @@ def history_topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFra
     return reports.topic_sentiment_share(_usable(spark, data_dir))
 
 
-def history_volume_per_minute(spark: SparkSession, data_dir: str, start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END) -> DataFrame:
+def history_volume_per_minute(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = PERIOD_START,
+    end: dt.datetime = PERIOD_END,
+) -> DataFrame:
     """Posts per minute over the period, every minute present."""
     bounds = _bucket_bounds(start, end, 60)
     return reports.volume_per_bucket(_usable(spark, data_dir), 60, bounds=bounds, bounded_counts=False)
 
 
-def history_positive_share_5min(spark: SparkSession, data_dir: str, start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END) -> DataFrame:
+def history_positive_share_5min(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = PERIOD_START,
+    end: dt.datetime = PERIOD_END,
+) -> DataFrame:
     """Positive percentage per five minutes over the period, every bucket present."""
     bounds = _bucket_bounds(start, end, 300)
     return reports.positive_share_per_bucket(_usable(spark, data_dir), 300, bounds=bounds, bounded_counts=False)
@@ -97,7 +107,12 @@ def topic_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.where(keep).select(level.alias("level"), "topic", "sentiment", F.col("nb_messages").cast("long"))
 
 
-def rolling_positive_share(spark: SparkSession, data_dir: str, start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END) -> DataFrame:
+def rolling_positive_share(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = PERIOD_START,
+    end: dt.datetime = PERIOD_END,
+) -> DataFrame:
     """For every minute of the period, the positive share over the trailing hour.
 
     Posts are counted per minute once; each minute's counts are then added to

@@ -118,7 +118,12 @@ def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bus.encoded_posts(post_archive(spark, data_dir)).select("post_id", "value")
 
 
-def publish_archive_posts(archive: DataFrame, topic: str = POSTS_TOPIC, kafka_servers: str | None = None, path: str | None = None) -> DataFrame:
+def publish_archive_posts(
+    archive: DataFrame,
+    topic: str = POSTS_TOPIC,
+    kafka_servers: str | None = None,
+    path: str | None = None,
+) -> DataFrame:
     """Publish archive posts to a bus topic as UTF-8 JSON without a key.
 
     Returns the published messages with their post id.

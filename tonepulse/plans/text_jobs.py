@@ -75,7 +75,13 @@ def dedup_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         first.alias("_first"), F.count(F.lit(1)).alias("copies")
     )
     return grouped.select(
-        F.col("_first.seq").alias("seq"), F.col("_first.doc_id").alias("doc_id"), "text", "topic", "timestamp", "sentiment", "copies"
+        F.col("_first.seq").alias("seq"),
+        F.col("_first.doc_id").alias("doc_id"),
+        "text",
+        "topic",
+        "timestamp",
+        "sentiment",
+        "copies",
     )
 
 
@@ -99,7 +105,12 @@ def approx_distinct_texts_per_day(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
-def sampled_sentiment_share(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+def sampled_sentiment_share(
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+) -> DataFrame:
     """Label shares estimated from a Bernoulli sample of usable posts.
 
     Every label gets a row, with 0 when the sample holds none of it.

@@ -17,12 +17,14 @@ from tonepulse.streaming.ingest import LIVE_TRIGGER, start_ingest
 from tonepulse.streaming.refresh import live_window_steps
 from tonepulse.streaming.state import BatchSnapshots, RecentWindow, RunningCounts
 
+
 def newest_arrival_first() -> list:
     """Arrival order on the bus, newest first: receive time, then position."""
     return [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
 
 
 def recent_window_state(spark: SparkSession, root: str) -> RecentWindow:
+    """The per-batch snapshots of the newest 2,000 stored posts kept under root/window."""
     return RecentWindow(BatchSnapshots(spark, f"{root}/window", INGESTED_POST), newest_arrival_first())
 
 
@@ -41,7 +43,7 @@ def start_live_refresh(
     ``reports`` (one table per report, replaced on every batch).
     """
     window = recent_window_state(spark, root)
-    step = live_window_steps(spark, window, f"{root}/reports")
+    step = live_window_steps(window, f"{root}/reports")
     return start_ingest(
         spark, records, f"{root}/store", f"{root}/checkpoint", lexicon_table,
         quarantine=f"{root}/quarantine", after_store=[step], trigger=trigger, available_now=available_now,

@@ -113,7 +113,7 @@ def run_refresh_loop(
         time.sleep(every_seconds)
 
 
-def live_window_steps(spark: SparkSession, window, reports_root: str) -> Callable[[DataFrame, int], None]:
+def live_window_steps(window, reports_root: str) -> Callable[[DataFrame, int], None]:
     """An ingest step that updates the recent window and rewrites all reports.
 
     ``window`` is a RecentWindow over stored posts ordered by arrival (record
