@@ -4,6 +4,8 @@ import glob
 import math
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tonepulse.functions.payload import with_parsed_payload
@@ -100,3 +102,24 @@ def test_newest_batches_hold_the_recent_window(spark):
         newest = set(range(95 - min(n, 95), 95))
         assert newest <= kept
         assert len(kept) - min(n, 95) < 10
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40))
+STAMP = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT, TEXT, STAMP), min_size=1, max_size=30))
+def test_encode_parse_law_on_generated_posts(spark, rows):
+    from tonepulse.operators.bus import encoded_posts
+
+    df = spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)], "post_id long, text string, author string, topic string, timestamp double"
+    )
+    back = with_parsed_payload(encoded_posts(df).select("post_id", F.col("value").alias("payload")), "payload", with_author=True)
+    got = {r.post_id: (r.text, r.author, r.topic, r.timestamp) for r in back.collect()}
+    for i, (text, author, topic, ts) in enumerate(rows):
+        g = got[i]
+        assert g[:3] == (text, author, topic)
+        finite = ts is not None and math.isfinite(ts)
+        assert g[3] == (ts if finite else None)

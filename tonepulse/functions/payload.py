@@ -80,13 +80,19 @@ def parse_outcome(value: Column, text: Column, parsed_text: Column, parsed_topic
 
 
 def encode_post(text: Column, author: Column, topic: Column, timestamp: Column) -> Column:
-    """Serialise the four wire fields as one JSON object, writing nulls explicitly."""
+    """Serialise the four wire fields as one JSON object, writing nulls explicitly.
+
+    The timestamp is a JSON number or null: NaN and infinities have no JSON
+    number form, so they are written as null.
+    """
+    ts = timestamp.cast("double")
+    finite = F.when(~F.isnan(ts) & (F.abs(ts) != F.lit(float("inf"))), ts)
     return F.to_json(
         F.struct(
             text.cast("string").alias("text"),
             author.cast("string").alias("author"),
             topic.cast("string").alias("topic"),
-            timestamp.cast("double").alias("timestamp"),
+            finite.alias("timestamp"),
         ),
         {"ignoreNullFields": "false"},
     )
