@@ -45,3 +45,13 @@ def test_report_refresh_headline_matches_kpis(spark, sf001):
     headline = window_jobs.report_refresh(spark, sf001).first()
     kpis = window_jobs.sentiment_kpis(spark, sf001).first()
     assert headline == kpis
+
+
+def test_learned_labels_cover_every_stored_post(spark, sf001):
+    rows = annotation_jobs.predict_sentiment_learned(spark, sf001).collect()
+    stored = spark.read.parquet(f"{sf001}/stored_posts.parquet").count()
+    assert len(rows) == stored == len({r.seq for r in rows})
+    assert {r.predicted for r in rows} <= {"POSITIF", "NEGATIF", "NEUTRE"}
+    # The stored labels come from an older scorer; most should still agree.
+    agree = sum(r.predicted == r.stored_sentiment for r in rows) / len(rows)
+    assert agree >= 0.6

@@ -163,3 +163,71 @@ def test_quarantine_rate_matches_brute_force(spark, sf001):
     for minute, n in want.items():
         assert (got[minute].nb_records, got[minute].nb_quarantined) == (n, bad[minute])
         assert math.isclose(got[minute].pct, 100.0 * bad[minute] / n)
+
+
+def _full_records(data_dir):
+    table = pq.read_table(os.path.join(data_dir, "post_stream.parquet"))
+    return [r for r in table.to_pylist() if r["topic"] == "social_posts"]
+
+
+def _usable(ts):
+    return ts is not None and not math.isnan(ts) and -MAX_EPOCH_SECONDS <= ts <= MAX_EPOCH_SECONDS
+
+
+def test_decode_and_text_filter_match_brute_force(spark, sf001):
+    records = _full_records(sf001)
+    decoded = {(r.partition, r.offset): r.value for r in bus_jobs.decode_payload(spark, sf001).collect()}
+    assert decoded == {
+        (r["partition"], r["offset"]): None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
+        for r in records
+    }
+    kept = {(r.partition, r.offset) for r in bus_jobs.drop_missing_text(spark, sf001).collect()}
+    assert kept == {(r["partition"], r["offset"]) for r in records if brute_force_parse(r["value"])[1] is not None}
+
+
+def test_quarantine_reasons_match_brute_force(spark, sf001):
+    want = {}
+    for r in _full_records(sf001):
+        outcome, text, _, _ = brute_force_parse(r["value"])
+        if text is None:
+            want[(r["partition"], r["offset"])] = outcome
+    got = {(r.partition, r.offset): r.reason for r in bus_jobs.quarantine_bad_messages(spark, sf001).collect()}
+    assert got == want
+
+
+def test_lag_reports_match_brute_force(spark, sf001):
+    lags = {}
+    for r in _full_records(sf001):
+        _, text, _, ts = brute_force_parse(r["value"])
+        if text is not None and _usable(ts):
+            received = r["timestamp"].timestamp()
+            lags[(r["partition"], r["offset"])] = (r["timestamp"], received - ts)
+    late = {(r.partition, r.offset): r.lag_seconds for r in bus_jobs.late_arrivals(spark, sf001).collect()}
+    assert late.keys() == {k for k, (_, lag) in lags.items() if lag > 600}
+    assert all(math.isclose(late[k], lags[k][1], abs_tol=1e-6) for k in late)
+    per_minute = {}
+    for when, lag in lags.values():
+        minute = when.replace(second=0, microsecond=0, tzinfo=None)
+        per_minute.setdefault(minute, []).append(lag)
+    got = {r.minute: r for r in bus_jobs.ingest_lag_by_minute(spark, sf001).collect()}
+    assert got.keys() == per_minute.keys()
+    for minute, values in per_minute.items():
+        assert got[minute].nb_records == len(values)
+        assert math.isclose(got[minute].max_lag_seconds, max(values), abs_tol=1e-6)
+        assert math.isclose(got[minute].mean_lag_seconds, sum(values) / len(values), abs_tol=1e-6)
+
+
+def test_author_counts_match_brute_force(spark, sf001):
+    counts = Counter()
+    for r in _full_records(sf001):
+        if r["value"] is None or brute_force_parse(r["value"])[1] is None:
+            continue
+        body = r["value"].decode("utf-8", errors="replace").lstrip("﻿")
+        author = _as_text(json.loads(body).get("author"))
+        if author is not None:
+            counts[author] += 1
+    activity = {r.author: r.nb_messages for r in bus_jobs.author_activity(spark, sf001).collect()}
+    assert activity == dict(counts)
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    top = [(r.author, r.nb_messages) for r in bus_jobs.top_authors(spark, sf001).orderBy("rank").collect()]
+    assert top == ranked

@@ -130,3 +130,17 @@ def test_custom_scorer_errors_and_nan_are_neutral(spark):
     posts = spark.createDataFrame([(1, "boom"), (2, "nan"), (3, "word"), (4, "long text"), (5, "ab"), (6, None), (7, "abc")], "seq long, text string")
     got = {r.seq: r.sentiment for r in label_with_scorer(posts, scorer).collect()}
     assert got == {1: "NEUTRE", 2: "NEUTRE", 3: "NEUTRE", 4: "POSITIF", 5: "NEGATIF", 6: "NEUTRE", 7: "NEUTRE"}
+
+
+def test_word_average_scorer_job_matches_brute_force(spark, sf001):
+    from tonepulse.plans import scoring_jobs
+
+    lex_rows = pq.read_table(os.path.join(sf001, "lexicon.parquet")).to_pylist()
+    tone = {r["word"]: r["polarity"] / 100.0 for r in lex_rows if r["polarity"] is not None}
+    got = {r.seq: (r.polarity, r.sentiment) for r in scoring_jobs.enrich_posts_custom_scorer(spark, sf001).collect()}
+    for row in pq.read_table(os.path.join(sf001, "stored_posts.parquet"), columns=["seq", "text"]).to_pylist():
+        hits = [tone[w] for w in regex.findall(r"[^\W\d_]+", row["text"].lower()) if w in tone]
+        score = sum(hits) / len(hits) if hits else 0.0
+        label = "POSITIF" if score > 0 else "NEGATIF" if score < 0 else "NEUTRE"
+        assert got[row["seq"]][1] == label, row
+        assert got[row["seq"]][0] == pytest.approx(score, abs=1e-12), row
