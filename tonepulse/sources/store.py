@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -33,15 +33,14 @@ class BatchStore:
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
         """Write one batch under its id, replacing an earlier write of that id.
 
-        An empty batch writes nothing. Returns the rows written, counted while
-        writing.
+        An empty batch writes nothing. Returns the rows written, counted from
+        the written files' metadata (no data is read back).
         """
         if batch.isEmpty():
             log.info("batch %s is empty; nothing written", batch_id)
             return 0
-        rows = Observation(f"batch_rows_{int(batch_id)}")
-        batch.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.batch_path(batch_id))
-        written = int(rows.get["rows"])
+        batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        written = self.read_batch(batch_id).count()
         log.info("batch %s: %d rows written", batch_id, written)
         return written
 
@@ -183,21 +182,20 @@ class MongoCollectionStore:
         self.id_columns = id_columns
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
-        if batch.isEmpty():
+        rows = batch.count()
+        if rows == 0:
             return 0
-        rows = Observation(f"mongo_rows_{int(batch_id)}")
         doc_id = F.concat_ws("-", *[F.col(c).cast("string") for c in self.id_columns])
         documents = batch.withColumn("_id", doc_id).withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
         (
-            documents.observe(rows, F.count(F.lit(1)).alias("rows"))
-            .write.format("mongodb")
+            documents.write.format("mongodb")
             .options(**self.options)
             .option("operationType", "replace")
             .option("idFieldList", "_id")
             .mode("append")
             .save()
         )
-        return int(rows.get["rows"])
+        return rows
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read.format("mongodb").options(**self.options)
