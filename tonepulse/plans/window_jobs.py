@@ -57,30 +57,37 @@ def filter_label(spark: SparkSession, data_dir: str, label: str = POSITIVE) -> D
 
 
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts in the recent window, null topics included; 0 when empty."""
     return reports.message_count(_window(spark, data_dir))
 
 
 def sentiment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label percentages of the recent window and its size; zeros when empty."""
     return reports.sentiment_kpis(_window(spark, data_dir))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of each label present in the recent window."""
     return reports.sentiment_share(_window(spark, data_dir))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per label in the recent window, ranked by count, ties by label."""
     return reports.sentiment_counts(_window(spark, data_dir))
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per topic (compared exactly) in the recent window; null topics left out."""
     return reports.topic_counts(_window(spark, data_dir))
 
 
 def topic_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per observed (topic, label) pair in the recent window."""
     return reports.topic_sentiment_counts(_window(spark, data_dir))
 
 
 def topic_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic-by-label post counts of the recent window, absent cells 0."""
     return reports.topic_sentiment_matrix(_window(spark, data_dir))
 
 
@@ -90,11 +97,13 @@ def topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent-window posts ordered by event time, ties by seq, with their position."""
     ordered = reports.chronological(_window(spark, data_dir))
     return ordered.select("position", "seq", "datetime", "topic", "sentiment", "text")
 
 
 def latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed: the 50 newest recent-window posts by event time, ties by seq."""
     feed = reports.latest_messages(_window(spark, data_dir))
     return feed.withColumn("position", F.col("position").cast("int"))
 
