@@ -41,3 +41,14 @@ def test_bus_scans_push_the_topic_filter_and_prune_columns(spark, sf001):
     plan = _plan(bus_jobs.parse_error_summary(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,social_posts)]" in plan
     assert "ReadSchema: struct<partition:int,offset:bigint,value:binary,topic:string>" in plan
+
+
+def test_spread_only_reshuffles_inputs_with_few_partitions(spark):
+    from tonepulse.operators.partitioning import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, 1, 1)
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(narrow, ["id"]).rdd.getNumPartitions() == cores
+    assert "Exchange" in _plan(spread(narrow, ["id"]))
+    assert spread(wide, ["id"]) is wide
