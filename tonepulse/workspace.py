@@ -11,12 +11,20 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode one is made if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except (PySparkNotImplementedError, AttributeError):
+        # Sessions without a SparkContext (Spark Connect) must name the folder.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        return root.rstrip("/")
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
