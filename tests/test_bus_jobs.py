@@ -1,5 +1,6 @@
 """Bus-record jobs against a brute-force Python reading of the same payloads."""
 
+import datetime as dt
 import json
 import math
 import os
@@ -231,3 +232,23 @@ def test_author_counts_match_brute_force(spark, sf001):
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     top = [(r.author, r.nb_messages) for r in bus_jobs.top_authors(spark, sf001).orderBy("rank").collect()]
     assert top == ranked
+
+
+def test_author_class_counts_match_brute_force(spark, sf001):
+    per_author, posts = Counter(), []
+    for r in _full_records(sf001):
+        _, text, _, ts = brute_force_parse(r["value"])
+        if text is None or not _usable(ts):
+            continue
+        author = _as_text(json.loads(r["value"].decode("utf-8", errors="replace").lstrip("﻿")).get("author"))
+        if author is None:
+            continue
+        per_author[author] += 1
+        hour = dt.datetime.fromtimestamp(ts, dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        posts.append((hour, author))
+    total = sum(per_author.values())
+    heavy = {a for a, n in per_author.items() if n >= 0.05 * total}
+    want = Counter((hour, "heavy" if a in heavy else "crowd") for hour, a in posts)
+    rows = bus_jobs.author_class_label_mix(spark, sf001).collect()
+    assert {(r.hour, r.author_class): r.nb_messages for r in rows} == dict(want)
+    assert all(math.isclose(r.pos_pct + r.neg_pct + r.neu_pct, 100.0) for r in rows)

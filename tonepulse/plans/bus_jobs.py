@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonepulse.functions.timecols import bucket_start
+from tonepulse.functions.timecols import bucket_start, event_time
 from tonepulse.operators import bus
 from tonepulse.operators.ranking import top_k
 from tonepulse.operators.reports import share_pct
@@ -133,3 +133,34 @@ def quarantine_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.groupBy(bucket_start(F.col("record_time"), 60).alias("minute")).agg(
         total.alias("nb_records"), rejected.alias("nb_quarantined"), share_pct(rejected, total).alias("pct")
     )
+
+
+# Authors with at least this share of all posts count as heavy writers.
+HEAVY_AUTHOR_SHARE = 0.05
+
+
+def author_class_label_mix(spark: SparkSession, data_dir: str, heavy_share: float = HEAVY_AUTHOR_SHARE) -> DataFrame:
+    """Per UTC event hour, label shares of heavy authors against everyone else.
+
+    An author is heavy when they wrote at least ``heavy_share`` of all posts
+    with an author; a single automated writer can otherwise mask the crowd's
+    tone. Posts need text, an author and a usable event time. The heavy set is
+    found with one aggregation and joined back as a broadcast of at most
+    1 / heavy_share authors.
+    """
+    posts = bus.authored_posts(_posts_topic(spark, data_dir)).withColumn("datetime", event_time(F.col("timestamp")))
+    usable = posts.where(F.col("datetime").isNotNull())
+    labelled = label_posts(usable, ["partition", "offset"], Lexicon(lexicon(spark, data_dir)))
+    per_author = labelled.groupBy("author").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_author.select(F.sum("_n")).scalar()
+    heavy = per_author.where(F.col("_n") >= total * F.lit(heavy_share)).select("author", F.lit("heavy").alias("author_class"))
+    classed = labelled.join(F.broadcast(heavy), "author", "left").withColumn(
+        "author_class", F.coalesce(F.col("author_class"), F.lit("crowd"))
+    )
+    n = F.count(F.lit(1))
+    return classed.groupBy(bucket_start(F.col("datetime"), 3600).alias("hour"), "author_class").agg(
+        n.alias("nb_messages"),
+        share_pct(F.count_if(F.col("sentiment") == POSITIVE), n).alias("pos_pct"),
+        share_pct(F.count_if(F.col("sentiment") == NEGATIVE), n).alias("neg_pct"),
+        share_pct(F.count_if(F.col("sentiment") == NEUTRAL), n).alias("neu_pct"),
+    )
