@@ -30,3 +30,13 @@ def test_publish_then_ingest_from_the_command_line(spark, sf001):
     newest = store.orderBy(F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()).limit(2000)
     usable = newest.where(F.col("timestamp").between(-9223372036, 9223372036))
     assert headline.total == usable.count()
+
+
+def test_live_command_rewrites_reports(spark, sf001):
+    run = new_run_folder(spark, "test_cli_live")
+    records = spark.read.parquet(os.path.join(sf001, "post_stream.parquet"))
+    records.write.parquet(f"{run}/bus/all")
+    main(["live", "--source", f"{run}/bus/*", "--root", f"{run}/live", "--lexicon", os.path.join(sf001, "lexicon.parquet"), "--once"])
+    kpis = spark.read.parquet(f"{run}/live/reports/sentiment_kpis").first()
+    assert 0 < kpis.total <= 2000
+    assert spark.read.parquet(f"{run}/live/reports/latest_messages").count() == 50
