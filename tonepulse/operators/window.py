@@ -20,21 +20,24 @@ def recent_window(
     posts: DataFrame,
     n: int | None = RECENT_WINDOW_ROWS,
     newest_first: Sequence[Column] | None = None,
+    key: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """The n newest posts by arrival; all posts when n is None.
 
-    By default arrival is the unique ``seq``. The cut-off (the n-th largest
-    seq) comes from a scalar subquery that ranks the seq column alone; the
-    posts are then filtered at the scan, so no task has to merge the top rows
-    of every other task with their texts. ``newest_first`` orders posts by
-    another unique key, newest first, planned as a distributed top-k.
+    Arrival is the unique, non-null ``key`` (one column or several compared
+    in order, larger is newer), by default ``seq``. The cut-off, the n-th
+    largest key, comes from a scalar subquery that ranks the key columns
+    alone; the posts are then filtered by it, so no task has to merge the top
+    rows of every other task with their texts. ``newest_first`` instead
+    orders posts by any unique sort order, planned as a distributed top-k.
     """
     if n is None:
         return posts
-    if newest_first is None:
-        cutoff = posts.select("seq").orderBy(F.col("seq").desc()).limit(n).select(F.min("seq"))
-        return posts.where(F.col("seq") >= cutoff.scalar())
-    return posts.orderBy(*newest_first).limit(n)
+    if newest_first is not None:
+        return posts.orderBy(*newest_first).limit(n)
+    arrival = F.col(key[0]) if len(key) == 1 else F.struct(*key)
+    cutoff = posts.select(arrival.alias("_k")).orderBy(F.col("_k").desc()).limit(n).select(F.min("_k"))
+    return posts.where(arrival >= cutoff.scalar())
 
 
 def with_event_time(posts: DataFrame, timestamp: str = "timestamp", datetime: str = "datetime") -> DataFrame:

@@ -18,14 +18,18 @@ from tonepulse.streaming.refresh import live_window_steps
 from tonepulse.streaming.state import BatchSnapshots, RecentWindow, RunningCounts
 
 
+# Arrival order on the bus: receive time, then position.
+ARRIVAL_KEY = ("record_time", "partition", "offset")
+
+
 def newest_arrival_first() -> list:
-    """Arrival order on the bus, newest first: receive time, then position."""
-    return [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
+    """Arrival order on the bus, newest first."""
+    return [F.col(c).desc() for c in ARRIVAL_KEY]
 
 
 def recent_window_state(spark: SparkSession, root: str) -> RecentWindow:
     """The per-batch snapshots of the newest 2,000 stored posts kept under root/window."""
-    return RecentWindow(BatchSnapshots(spark, f"{root}/window", INGESTED_POST), newest_arrival_first())
+    return RecentWindow(BatchSnapshots(spark, f"{root}/window", INGESTED_POST), ARRIVAL_KEY)
 
 
 def start_live_refresh(

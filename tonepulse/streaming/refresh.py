@@ -88,8 +88,9 @@ def store_refresh_pass(spark: SparkSession, store_root: str, out_root: str, pass
     """
     arrival = [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
     newest = BatchStore(spark, store_root).newest_batches(RECENT_WINDOW_ROWS)
+    window = recent_window(newest, RECENT_WINDOW_ROWS, key=("record_time", "partition", "offset"))
     snapshot_path = f"{out_root.rstrip('/')}/snapshots/pass={pass_id}"
-    drop_invalid_time(recent_window(newest, RECENT_WINDOW_ROWS, arrival)).write.mode("errorifexists").parquet(snapshot_path)
+    drop_invalid_time(window).write.mode("errorifexists").parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
     return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", [F.col("datetime").desc(), *arrival])
 
