@@ -17,6 +17,7 @@ same. Repeated rows are judged one by one; extra columns are left alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,11 +133,11 @@ def quality_report(
     rules: QualityRules = QualityRules(),
     id_col: str = "doc_id",
     text_col: str = "text",
-    *keep: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: its counts, both distances and the verdict ``kept``.
 
-    ``keep`` names input columns to carry along.
+    ``keep`` names input columns to carry along, as ``in_<name>``.
     """
     carried = [F.col(c).alias(f"in_{c}") for c in keep]
     names = [f"in_{c}" for c in keep]
@@ -166,6 +167,7 @@ def quality_report(
     ordered = F.col("sorted")
     repeated = F.filter(ordered, lambda e, k: F.get(ordered, k + 1)["h"].eqNullSafe(e["h"]) | F.when(k > 0, F.get(ordered, k - 1)["h"].eqNullSafe(e["h"])).otherwise(False))
     hits, runs = F.col("hits"), F.col("runs")
+    n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest("n_chars", F.lit(1))
     run_length = lambda start, k: F.coalesce(F.get(runs, k + 1), F.size(hits)) - start
     # Word by word: its share in this document and in each language.
     of_word: dict[str, list[float]] = {}
@@ -174,8 +176,8 @@ def quality_report(
             of_word.setdefault(w, [0.0] * len(references))[k] = q
     table = F.create_map(*[x for w, qs in of_word.items() for x in (F.lit(w), F.array(*map(F.lit, qs)))])
     shares = F.concat(
-        F.transform(runs, lambda i, k: F.struct((run_length(i, k) / F.col("n_words")).alias("p"), F.try_element_at(table, F.get(hits, i)).alias("q"))),
-        F.array(F.struct((1 - F.size(hits) / F.col("n_words")).alias("p"), F.try_element_at(table, F.lit(OTHER_WORDS)).alias("q"))),
+        F.transform(runs, lambda i, k: F.struct((run_length(i, k) / n_words).alias("p"), F.try_element_at(table, F.get(hits, i)).alias("q"))),
+        F.array(F.struct((1 - F.size(hits) / n_words).alias("p"), F.try_element_at(table, F.lit(OTHER_WORDS)).alias("q"))),
     )
     starts = grouped.select(
         "id", *names, "n_words", "classes", "n_chars", "n_symbols", "n_dup_lines",
@@ -187,7 +189,7 @@ def quality_report(
     covered = F.aggregate(F.transform(at, lambda s, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - s, F.lit(3)))), F.lit(0), lambda a, n: a + n)
     class_parts, word_parts = [], []
     for k, (classes, _) in enumerate(references.values()):
-        class_parts.append(sum((_part(F.get("classes", F.lit(i)) / F.col("n_chars"), F.lit(q)) for i, q in enumerate(classes)), F.lit(0.0)))
+        class_parts.append(sum((_part(F.get("classes", F.lit(i)) / n_chars, F.lit(q)) for i, q in enumerate(classes)), F.lit(0.0)))
         word_parts.append(_word_divergence(F.col("shares"), k))
     judged = starts.select(
         F.col("id").alias(id_col),
@@ -205,6 +207,15 @@ def quality_report(
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & close)
 
 
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The documents that pass, with their columns."""
+    columns = docs.columns
+    report = quality_report(docs, language_references(docs, text_col, lang_col), rules, id_col, text_col, columns)
+    # Spark would move a plain filter below the report and compute every count many times; it leaves one on row numbers in place.
+    numbered = report.withColumn("row_number", F.monotonically_increasing_id())
+    return numbered.where("kept and row_number >= 0").select(*[F.col(f"in_{c}").alias(c) for c in columns])
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by length, repetition and its distance from the language references."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
