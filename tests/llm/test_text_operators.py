@@ -136,11 +136,11 @@ def test_passages_stay_in_one_document(documents, empty_documents):
     passage = prose(42, 60)
     texts = [f"{prose(i, 70)} {passage} {prose(i + 500, 40 + i)}" for i in range(30)]
     clean = [prose(2000 + i, 120) for i in range(30)]
-    docs = documents(enumerate([*texts, *clean, *ODD])).withColumn("words", F.lit(1)).withColumn("kept_in", F.lit("clash"))
+    docs = documents(enumerate([*texts, *clean, *ODD])).withColumn("words", F.lit(1)).withColumn("seen_in", F.lit("clash"))
     rows = {r["doc_id"]: r for r in passage_dedup.remove_repeated_passages(docs).collect()}
     assert rows[0]["text"] == texts[0]
     for i in range(1, 30):
-        assert passage not in rows[i]["text"] and 0 in rows[i]["kept_in"]
+        assert passage not in rows[i]["text"] and rows[i]["seen_in"] and max(rows[i]["seen_in"]) < i
         assert 25 <= rows[i]["removed_words"] <= 60
         assert rows[i]["text"].startswith(prose(i, 70))
     for i, text in enumerate(clean, 30):
