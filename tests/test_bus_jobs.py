@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
+from tonepulse.operators.bus import with_outcome
 from tonepulse.functions.payload import with_parsed_payload
 from tonepulse.plans import bus_jobs
 
@@ -252,3 +253,17 @@ def test_author_class_counts_match_brute_force(spark, sf001):
     rows = bus_jobs.author_class_label_mix(spark, sf001).collect()
     assert {(r.hour, r.author_class): r.nb_messages for r in rows} == dict(want)
     assert all(math.isclose(r.pos_pct + r.neg_pct + r.neu_pct, 100.0) for r in rows)
+
+
+def test_only_one_complete_json_object_is_a_post(spark):
+    # Made-up payloads, most of them deliberately damaged.
+    whole = '{"text":"x","topic":"tech","timestamp":1.5}'
+    good = [whole, f"  {whole}\n", "{}", '{"text":"a ] } b","timestamp":NaN}', '{"timestamp":"later","text":"x"}']
+    bad = [whole + " trailing", whole + whole, f"{whole},{whole}", whole + "]", whole + "}", f"[{whole}]", "{'text':'x'}", "7", '"x"', "null", "", whole[:-4]]
+    rows = [(0, i, p.encode(), None) for i, p in enumerate(good + bad)]
+    records = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp")
+    got = {r["offset"]: r for r in with_outcome(records).collect()}
+    assert [got[i]["outcome"] for i in range(len(good))] == ["ok", "ok", "no_text", "bad_time", "bad_time"]
+    assert [got[i]["text"] for i in range(len(good))] == ["x", "x", None, "a ] } b", "x"]
+    for i in range(len(good), len(rows)):
+        assert (got[i]["outcome"], got[i]["text"], got[i]["topic"], got[i]["timestamp"]) == ("not_object", None, None, None), rows[i]

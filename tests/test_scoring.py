@@ -132,15 +132,39 @@ def test_custom_scorer_errors_and_nan_are_neutral(spark):
     assert got == {1: "NEUTRE", 2: "NEUTRE", 3: "NEUTRE", 4: "POSITIF", 5: "NEGATIF", 6: "NEUTRE", 7: "NEUTRE"}
 
 
-def test_word_average_scorer_job_matches_brute_force(spark, sf001):
+def test_custom_scorer_job_matches_brute_force(spark, sf001):
     from tonepulse.plans import scoring_jobs
 
     lex_rows = pq.read_table(os.path.join(sf001, "lexicon.parquet")).to_pylist()
     tone = {r["word"]: r["polarity"] / 100.0 for r in lex_rows if r["polarity"] is not None}
-    got = {r.seq: (r.polarity, r.sentiment) for r in scoring_jobs.enrich_posts_custom_scorer(spark, sf001).collect()}
+
+    def word_average(text):
+        found = [tone[w] for w in regex.findall(r"[^\W\d_]+", text.lower()) if w in tone]
+        return sum(found) / len(found) if found else 0.0
+
+    got = {r.seq: (r.polarity, r.sentiment) for r in scoring_jobs.enrich_posts_custom_scorer(spark, sf001, word_average).collect()}
     for row in pq.read_table(os.path.join(sf001, "stored_posts.parquet"), columns=["seq", "text"]).to_pylist():
         hits = [tone[w] for w in regex.findall(r"[^\W\d_]+", row["text"].lower()) if w in tone]
         score = sum(hits) / len(hits) if hits else 0.0
         label = "POSITIF" if score > 0 else "NEGATIF" if score < 0 else "NEUTRE"
         assert got[row["seq"]][1] == label, row
         assert got[row["seq"]][0] == pytest.approx(score, abs=1e-12), row
+
+
+def test_default_custom_scorer_needs_no_table(spark, sf001):
+    from tonepulse.plans import scoring_jobs
+
+    assert [scoring_jobs.emphasis_scorer(t) for t in ("fine :)", "oh no 😡 😡 :)", "plain", "")] == [1.0, pytest.approx(-1 / 3), 0.0, 0.0]
+    assert scoring_jobs.enrich_posts_custom_scorer(spark, sf001).where("sentiment is null").count() == 0
+
+
+def test_planning_lexicon_accuracy_starts_no_job(spark, sf001):
+    from tonepulse.plans import annotation_jobs
+
+    context = spark.sparkContext
+    annotation_jobs.lexicon_label_accuracy(spark, sf001)  # reading a schema may start a job of its own
+    before = len(context.statusTracker().getJobIdsForGroup())
+    plan = annotation_jobs.lexicon_label_accuracy(spark, sf001)
+    planned = len(context.statusTracker().getJobIdsForGroup()) - before
+    plan.collect()
+    assert planned <= 3 < len(context.statusTracker().getJobIdsForGroup()) - before

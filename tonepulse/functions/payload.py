@@ -17,6 +17,26 @@ _BOM_PREFIX = "^﻿"
 _QUOTED_TIMESTAMP = r'"timestamp"\s*:\s*"'
 
 
+# JSON strings take double quotes only.
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _framed(body: Column) -> Column:
+    """The payload inside a larger object, which only parses to its end if the payload is complete.
+
+    Spark's parser alone stops after the first object and ignores what follows.
+    """
+    return F.concat(F.lit('{"_posts":['), body, F.lit('],"_end":1}'))
+
+
+def _frame(payload: T.DataType) -> T.StructType:
+    return T.StructType().add("_posts", T.ArrayType(payload)).add("_end", T.IntegerType())
+
+
+def _one_object(posts: Column, end: Column) -> Column:
+    return (end == 1) & (F.size(posts) == 1) & F.get(posts, F.lit(0)).isNotNull()
+
+
 def decode_payload(value: Column) -> Column:
     """Payload bytes as UTF-8 text; invalid byte sequences become U+FFFD.
 
@@ -43,7 +63,9 @@ def with_parsed_payload(df: DataFrame, text: str, with_author: bool = False) ->
     """
     body = F.regexp_replace(F.col(text), _BOM_PREFIX, "")
     schema = PAYLOAD_WITH_AUTHOR if with_author else PAYLOAD
-    parsed = df.select("*", F.inline(F.array(F.from_json(body, schema))))
+    held = df.select("*", F.inline(F.array(F.from_json(_framed(body), _frame(schema), _STRICT))))
+    only = F.when(_one_object(F.col("_posts"), F.col("_end")), F.get("_posts", F.lit(0)))
+    parsed = held.select(*df.columns, *[only[f.name].alias(f.name) for f in schema.fields])
     ts = F.col("timestamp")
     # from_json reads the strings "NaN" and "Infinity" as doubles; a JSON
     # string is never a timestamp, so those rare values are checked again.
@@ -58,7 +80,8 @@ def is_json_object(text: Column) -> Column:
     Null for a null payload.
     """
     body = F.regexp_replace(text, _BOM_PREFIX, "")
-    return F.from_json(body, "map<string,string>").isNotNull()
+    held = F.from_json(_framed(body), _frame(T.MapType(T.StringType(), T.StringType())), _STRICT)
+    return F.when(text.isNotNull(), F.coalesce(_one_object(held["_posts"], held["_end"]), F.lit(False)))
 
 
 def parse_outcome(value: Column, text: Column, parsed_text: Column, parsed_topic: Column, parsed_timestamp: Column) -> Column:

@@ -17,8 +17,7 @@ in those units) and divided once, so a label never depends on how rows were
 partitioned or summed.
 
 Physical plan: tokens are exploded with their neighbours, the lexicon is joined
-on the token (a broadcast hash join when its size is checked to be small, a
-shuffle join otherwise), hits are summed per post with map-side partial
+on the token (Spark broadcasts it while its size allows), hits are summed per post with map-side partial
 aggregation, and the sums are joined back to the posts on their key. No Python
 runs per row.
 """
@@ -34,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonepulse.functions.text import tokens
-from tonepulse.operators.partitioning import spread
 from tonepulse.schemas import NEGATIVE, NEUTRAL, POSITIVE
 
 # Negation words that flip and halve a following tone word.
@@ -44,35 +42,29 @@ NEGATIONS = ("no", "not", "never")
 NEGATION_BRIDGE = "a"
 # Units of 1/80,000 per polarity point; 1.0 polarity is UNIT.
 UNIT = 80_000
-# Largest lexicon that is broadcast to every executor for the word lookup.
-MAX_BROADCAST_LEXICON_ROWS = 2_000_000
 
 
 class Lexicon:
     """A word lexicon prepared for joins: tone words and intensifiers.
 
     ``table`` has columns word, polarity and intensity, in hundredths, with one
-    of the two values set per word. Its size is checked once: within
-    ``max_broadcast_rows`` both parts are broadcast to every executor,
-    otherwise Spark is left to plan a shuffle join.
+    of the two values set per word. Spark broadcasts both parts to every executor
+    while they are small enough, and else plans a shuffle join that splits the
+    partitions of common words.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS):
+    def __init__(self, table: DataFrame):
         words = table.select(
             F.col("word").cast("string").alias("word"),
             F.col("polarity").cast("int").alias("polarity"),
             F.col("intensity").cast("int").alias("intensity"),
         )
-        self.size = words.limit(max_broadcast_rows + 1).count()
-        self.broadcast = self.size <= max_broadcast_rows
-        tone = words.where(F.col("polarity").isNotNull()).select(
+        self.tone = words.where(F.col("polarity").isNotNull()).select(
             F.col("word").alias("_tone_word"), F.col("polarity").alias("_polarity")
         )
-        boost = words.where(F.col("intensity").isNotNull()).select(
+        self.boost = words.where(F.col("intensity").isNotNull()).select(
             F.col("word").alias("_boost_word"), F.col("intensity").alias("_intensity")
         )
-        self.tone = F.broadcast(tone) if self.broadcast else tone
-        self.boost = F.broadcast(boost) if self.broadcast else boost
 
 
 def _clamp(units: Column) -> Column:
@@ -95,8 +87,7 @@ def hit_sums(posts: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon)
         ),
     )
     exploded = (
-        spread(posts.select(*keys, text), keys)
-        .select(*keys, tokens(F.col(text)).alias("_toks"))
+        posts.select(*keys, tokens(F.col(text)).alias("_toks"))
         .select(*keys, F.explode(in_context).alias("_t"))
         .select(*keys, "_t.*")
     )
