@@ -22,7 +22,7 @@ def test_scorer_stays_in_the_jvm_and_broadcasts_the_lexicon(spark, sf001):
 
 def test_payload_is_parsed_once_per_record(spark, sf001):
     plan = _plan(bus_jobs.parse_posts(spark, sf001))
-    assert len(re.findall(r"from_json\(StructField\(text", plan)) == 1
+    assert len(re.findall(r"from_json\(", plan)) == 1
 
 
 def test_recent_window_is_cut_by_a_key_threshold(spark, sf001):
