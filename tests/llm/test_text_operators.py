@@ -46,16 +46,17 @@ def test_quality_keeps_prose_and_drops_symbol_noise(documents):
 
 def test_bpe_equals_tiktoken_and_decodes(documents):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
-    reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.ByteBpe(path).rank, special_tokens={})
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
     rng = random.Random(5)
     parts = ["a", "the", "é", " ", "  ", "\n", "1", "\x1d", "\x85", "中", "🙂", "'s", "%%%", "ing", "aaaa", "\r\n", "<|endoftext|>"]
     texts = [*ODD, *("".join(rng.choices(parts, k=25)) for _ in range(200))]
-    rows = documents(enumerate(texts)).select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids")).select("*", byte_bpe.decode(F.col("ids"), path).alias("back")).collect()
+    rows = documents(enumerate(texts)).select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"), byte_bpe.round_trip(F.col("text"), path).alias("both")).select("*", byte_bpe.decode(F.col("ids"), path).alias("back")).collect()
     for row in rows:
         text = texts[row["doc_id"]] or ""
         ids = reference.encode_ordinary(text)
         assert bytes(row["ids"]) == struct.pack(f"<{len(ids)}I", *ids)
-        assert bytes(row["back"]) == text.encode()
+        assert bytes(row["back"]) == text.encode() == bytes(row["both"]["decoded"])
+        assert row["both"]["ids"] == row["ids"]
 
 
 def test_packing_places_every_token_once(documents):

@@ -18,7 +18,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -30,23 +30,41 @@ from pyspark.sql import functions as F
 from tonepulse.sources.tables import table_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered by each Python worker, some 100 MB at most.
-MAX_REMEMBERED = 400_000
+#: Words and neighbouring tokens remembered by each Python worker, some 100 MB at most.
+MAX_REMEMBERED = 250_000
 
 
-class ByteBpe:
-    """One vocabulary's encoder and decoder."""
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, map(bytes.strip, lines)))}
+
+
+class Remembered(dict):
+    """Ids of words, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        if len(word) <= 40:
+            self[word] = ids
+        return ids
+
+
+class Encoder:
+    """Texts to ids of one vocabulary."""
 
     def __init__(self, rank_file: str):
-        with open(rank_file, "rb") as lines:
-            self.rank = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, map(bytes.strip, lines)))}
-        self.token = {rank: token for token, rank in self.rank.items()}
+        self.rank = read_ranks(rank_file)
         self.automaton = ahocorasick.Automaton()
         for token in self.rank:
             self.automaton.add_word(token.decode("latin-1"), len(token))
         self.automaton.make_automaton()
         self.fits: dict[tuple[bytes, bytes], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered(self._word)
         self.pieces = regex.compile(PATTERN).findall
 
     def _merged(self, data: bytes) -> list[bytes]:
@@ -96,12 +114,7 @@ class ByteBpe:
     def _word(self, text: str) -> bytes:
         """Ids of text that the split pattern never joins to what stands around it."""
         ids = [i for piece in self.pieces(text) for i in self.encode_piece(piece.encode())]
-        data = b"".join([i.to_bytes(4, "little") for i in ids])
-        if len(self.words) >= MAX_REMEMBERED:
-            self.words.clear()
-        if len(text) <= 40:
-            self.words[text] = data
-        return data
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def encode(self, text: str) -> bytes:
         # No piece continues from a non-space to a space, so single spaces cut the text into words.
@@ -110,16 +123,27 @@ class ByteBpe:
         else:
             first, *rest = text.split(" ")
             words = [first, *[" " + w for w in rest]]
-        known, word = self.words.get, self._word
-        return b"".join([data if (data := known(w)) is not None else word(w) for w in words])
+        return b"".join(map(self.words.__getitem__, words))
+
+
+class Decoder:
+    """Ids of one vocabulary to bytes."""
+
+    def __init__(self, rank_file: str):
+        self.token = {rank: token for token, rank in read_ranks(rank_file).items()}
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join([self.token[i] for i in memoryview(ids).cast("I")])
+        return b"".join(map(self.token.__getitem__, memoryview(ids).cast("I")))
+
 
+@lru_cache(maxsize=1)
+def _encoder(rank_file: str) -> Encoder:
+    return Encoder(rank_file)
 
-@lru_cache(maxsize=2)
-def _loaded(rank_file: str) -> ByteBpe:
-    return ByteBpe(rank_file)
+
+@lru_cache(maxsize=1)
+def _decoder(rank_file: str) -> Decoder:
+    return Decoder(rank_file)
 
 
 def encode(text: Column, rank_file: str) -> Column:
@@ -127,7 +151,7 @@ def encode(text: Column, rank_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = _loaded(rank_file)
+        bpe = _encoder(rank_file)
         for texts in batches:
             yield pd.Series([bpe.encode(t) for t in texts], dtype=object)
 
@@ -139,21 +163,33 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = _loaded(rank_file)
+        bpe = _decoder(rank_file)
         for rows in batches:
             yield pd.Series([None if r is None else bpe.decode(r) for r in rows], dtype=object)
 
     return data(ids)
 
 
+def round_trip(text: Column, rank_file: str) -> Column:
+    """struct(ids, decoded): token ids and the bytes they stand for, by one Python worker a task instead of two."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _encoder(rank_file), _decoder(rank_file)
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [decoder.decode(i) for i in ids]}, dtype=object)
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded bytes."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    encoded = docs.select("doc_id", encode(F.col("text"), rank_file).alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", round_trip(F.col("text"), rank_file).alias("r")).select("doc_id", "r.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), rank_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
