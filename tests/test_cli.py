@@ -3,6 +3,8 @@ import os
 from pyspark.sql import functions as F
 
 from tonepulse.cli import main
+from tonepulse.sources.tables import stored_posts
+from tonepulse.streaming.refresh import run_refresh_loop
 from tonepulse.workspace import new_run_folder
 
 
@@ -12,11 +14,14 @@ def test_publish_then_ingest_from_the_command_line(spark, sf001):
     assert spark.read.text(f"{run}/bus_text/social_posts").count() == spark.read.parquet(os.path.join(sf001, "post_archive.parquet")).count()
 
     records = spark.read.parquet(os.path.join(sf001, "post_stream.parquet"))
-    records.where(F.col("offset") % 2 == 0).write.parquet(f"{run}/bus/part0")
-    records.where(F.col("offset") % 2 == 1).write.parquet(f"{run}/bus/part1")
+    middle = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    records.where(F.col("timestamp") < middle).write.parquet(f"{run}/bus/part0")
+    records.where(F.col("timestamp") >= middle).write.parquet(f"{run}/bus/part1")
     args = ["ingest", "--source", f"{run}/bus/*", "--store", f"{run}/store", "--checkpoint", f"{run}/ckpt",
-            "--lexicon", os.path.join(sf001, "lexicon.parquet"), "--quarantine", f"{run}/quarantine", "--once"]
+            "--quarantine", f"{run}/quarantine", "--max-files", "1", "--once"]
     main(args)
+    assert len({r.batch_id for r in spark.read.parquet(f"{run}/store").select("batch_id").distinct().collect()}) == 2
+    assert spark.read.parquet(f"{run}/store").select("sentiment").distinct().count() == 3
     stored = spark.read.parquet(f"{run}/store").count()
     rejected = spark.read.parquet(f"{run}/quarantine").count()
     assert stored + rejected == records.where(F.col("topic") == "social_posts").count()
@@ -40,3 +45,17 @@ def test_live_command_rewrites_reports(spark, sf001):
     kpis = spark.read.parquet(f"{run}/live/reports/sentiment_kpis").first()
     assert 0 < kpis.total <= 2000
     assert spark.read.parquet(f"{run}/live/reports/latest_messages").count() == 50
+
+
+def test_refresh_loop_goes_on_after_a_failed_read(spark, sf001):
+    run, reads = new_run_folder(spark, "test_retry"), []
+
+    def read_posts(session, data_dir):
+        reads.append(data_dir)
+        if len(reads) == 1:
+            raise ConnectionError("made up for the test: the store is away")
+        return stored_posts(session, data_dir)
+
+    run_refresh_loop(spark, sf001, run, every_seconds=0, passes=2, read_posts=read_posts)
+    assert len(reads) == 2
+    assert spark.read.parquet(f"{run}/reports/latest_messages").count() == 50

@@ -1,35 +1,59 @@
 """Command-line entry points for the long-running jobs.
 
-    python -m tonepulse.cli ingest  --source S --store D --checkpoint C --lexicon L
-    python -m tonepulse.cli live    --source S --root R --lexicon L
+    python -m tonepulse.cli ingest  --source S --store D --checkpoint C [--lexicon L]
+    python -m tonepulse.cli live    --source S --root R [--lexicon L]
     python -m tonepulse.cli refresh (--data DIR | --store S) --out R [--every 3]
     python -m tonepulse.cli publish --archive A --topic social_posts (--kafka H | --out D)
 
 A source is a Kafka bootstrap address (``kafka://host:port``) or a folder of
-bus-record parquet files. The lexicon is a parquet file or folder.
+bus-record parquet files. The lexicon is a parquet file or folder; without one,
+a small English lexicon is used. A backlog is read in micro-batches of at most
+``--max-records`` records from Kafka, or ``--max-files`` files from a folder.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tonepulse.operators.default_lexicon import default_lexicon
 from tonepulse.plans.store_jobs import publish_archive_posts
 from tonepulse.schemas import ARCHIVED_POST, LEXICON, POSTS_TOPIC
 from tonepulse.sources.bus import read_stream
+from tonepulse.sources.store import BatchStore
 from tonepulse.sources.tables import read_declared
 from tonepulse.streaming.ingest import LIVE_TRIGGER, start_ingest
 from tonepulse.streaming.jobs import start_live_refresh
 from tonepulse.streaming.refresh import REFRESH_SECONDS, run_refresh_loop, run_store_refresh_loop
 
 KAFKA_PREFIX = "kafka://"
+MAX_RECORDS = 5_000_000
+MAX_FILES = 1_000
 
 
-def _records(spark: SparkSession, source: str, topic: str, starting: str):
-    if source.startswith(KAFKA_PREFIX):
-        return read_stream(spark, kafka_servers=source[len(KAFKA_PREFIX):], topic=topic, starting_offsets=starting)
-    return read_stream(spark, path=source, topic=topic, starting_offsets="earliest")
+def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.source.startswith(KAFKA_PREFIX):
+        return read_stream(
+            spark, kafka_servers=args.source[len(KAFKA_PREFIX):], topic=args.topic,
+            starting_offsets=args.starting_offsets, max_offsets_per_trigger=args.max_records,
+        )
+    return read_stream(spark, path=args.source, topic=args.topic, starting_offsets="earliest", max_files_per_trigger=args.max_files)
+
+
+def _lexicon(spark: SparkSession, path: str | None) -> DataFrame:
+    return read_declared(spark, path, LEXICON) if path else default_lexicon(spark)
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--source", required=True)
+    command.add_argument("--lexicon")
+    command.add_argument("--topic", default=POSTS_TOPIC)
+    command.add_argument("--starting-offsets", default="latest")
+    command.add_argument("--max-records", type=int, default=MAX_RECORDS, help="most Kafka records of one micro-batch")
+    command.add_argument("--max-files", type=int, default=MAX_FILES, help="most files of one micro-batch")
+    command.add_argument("--trigger", default=LIVE_TRIGGER)
+    command.add_argument("--once", action="store_true", help="read what is available, then stop")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,24 +61,14 @@ def main(argv: list[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
 
     ingest = commands.add_parser("ingest", help="parse, label and store bus records continuously")
-    ingest.add_argument("--source", required=True)
+    _add_stream_options(ingest)
     ingest.add_argument("--store", required=True)
     ingest.add_argument("--checkpoint", required=True)
-    ingest.add_argument("--lexicon", required=True)
     ingest.add_argument("--quarantine")
-    ingest.add_argument("--topic", default=POSTS_TOPIC)
-    ingest.add_argument("--starting-offsets", default="latest")
-    ingest.add_argument("--trigger", default=LIVE_TRIGGER)
-    ingest.add_argument("--once", action="store_true", help="read what is available, then stop")
 
     live = commands.add_parser("live", help="ingest and rewrite every report table after each batch")
-    live.add_argument("--source", required=True)
+    _add_stream_options(live)
     live.add_argument("--root", required=True)
-    live.add_argument("--lexicon", required=True)
-    live.add_argument("--topic", default=POSTS_TOPIC)
-    live.add_argument("--starting-offsets", default="latest")
-    live.add_argument("--trigger", default=LIVE_TRIGGER)
-    live.add_argument("--once", action="store_true", help="read what is available, then stop")
 
     refresh = commands.add_parser("refresh", help="repeat the dashboard pass over stored posts")
     source = refresh.add_mutually_exclusive_group(required=True)
@@ -74,19 +88,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tonepulse-{args.command}").getOrCreate()
 
     if args.command == "ingest":
-        lexicon = read_declared(spark, args.lexicon, LEXICON)
-        records = _records(spark, args.source, args.topic, args.starting_offsets)
         start_ingest(
-            spark, records, args.store, args.checkpoint, lexicon,
+            spark, _records(spark, args), args.store, args.checkpoint, _lexicon(spark, args.lexicon),
             quarantine=args.quarantine, trigger=args.trigger, available_now=args.once,
         ).awaitTermination()
     elif args.command == "live":
-        lexicon = read_declared(spark, args.lexicon, LEXICON)
-        records = _records(spark, args.source, args.topic, args.starting_offsets)
-        start_live_refresh(spark, records, args.root, lexicon, trigger=args.trigger, available_now=args.once).awaitTermination()
+        lexicon = _lexicon(spark, args.lexicon)
+        start_live_refresh(spark, _records(spark, args), args.root, lexicon, trigger=args.trigger, available_now=args.once).awaitTermination()
     elif args.command == "refresh":
         if args.store:
-            run_store_refresh_loop(spark, args.store, args.out, every_seconds=args.every, passes=args.passes)
+            run_store_refresh_loop(spark, BatchStore(spark, args.store), args.out, every_seconds=args.every, passes=args.passes)
         else:
             run_refresh_loop(spark, args.data, args.out, every_seconds=args.every, passes=args.passes)
     elif args.command == "publish":

@@ -149,8 +149,8 @@ def _dense(
         first, last = bounds
         counts = counts.where(F.col("_bucket").between(first, last))
     spine = bucket_spine(spark, first, last, width_seconds)
-    # The occupied buckets are at most the snapshot's rows (the recent window)
-    # or the spine's length, so broadcasting them is bounded either way.
+    # Callers vouch for a snapshot of bounded size, such as the recent window,
+    # whose occupied buckets are no more than its rows.
     side = F.broadcast(counts) if bounded_counts else counts
     joined = spine.join(side, "_bucket", "left")
     return joined.select("datetime", *[expr.alias(name) for name, expr in measures.items()])
@@ -160,7 +160,7 @@ def volume_per_bucket(
     snapshot: DataFrame,
     width_seconds: int = 60,
     bounds: tuple[int, int] | None = None,
-    bounded_counts: bool = True,
+    bounded_counts: bool = False,
 ) -> DataFrame:
     """Posts per bucket, every bucket between the first and last present, 0 if empty.
 
@@ -175,7 +175,7 @@ def positive_share_per_bucket(
     snapshot: DataFrame,
     width_seconds: int = 300,
     bounds: tuple[int, int] | None = None,
-    bounded_counts: bool = True,
+    bounded_counts: bool = False,
 ) -> DataFrame:
     """Positive percentage of all posts per bucket, dense; 0 for empty buckets."""
     measures = {"pos_pct": share_pct(F.col("_pos"), F.col("_n"))}

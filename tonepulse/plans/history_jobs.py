@@ -53,7 +53,7 @@ def history_volume_per_minute(
 ) -> DataFrame:
     """Posts per minute over the period, every minute present."""
     bounds = _bucket_bounds(start, end, 60)
-    return reports.volume_per_bucket(_usable(spark, data_dir), 60, bounds=bounds, bounded_counts=False)
+    return reports.volume_per_bucket(_usable(spark, data_dir), 60, bounds=bounds)
 
 
 def history_positive_share_5min(
@@ -64,7 +64,7 @@ def history_positive_share_5min(
 ) -> DataFrame:
     """Positive percentage per five minutes over the period, every bucket present."""
     bounds = _bucket_bounds(start, end, 300)
-    return reports.positive_share_per_bucket(_usable(spark, data_dir), 300, bounds=bounds, bounded_counts=False)
+    return reports.positive_share_per_bucket(_usable(spark, data_dir), 300, bounds=bounds)
 
 
 def daily_topic_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,12 +110,12 @@ def latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per minute of the window, every minute from first to last present."""
-    return reports.volume_per_bucket(_window(spark, data_dir), 60)
+    return reports.volume_per_bucket(_window(spark, data_dir), 60, bounded_counts=True)
 
 
 def positive_share_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive share of the window per five minutes, dense from first to last."""
-    return reports.positive_share_per_bucket(_window(spark, data_dir), 300)
+    return reports.positive_share_per_bucket(_window(spark, data_dir), 300, bounded_counts=True)
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

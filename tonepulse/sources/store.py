@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonepulse.schemas import INGESTED_POST
+
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
@@ -173,7 +175,7 @@ class MongoCollectionStore:
     Rows are written with a deterministic ``_id`` built from ``id_columns``
     and replaced on write, so a replayed batch overwrites its own documents
     instead of adding copies. Needs the ``mongo-spark-connector`` package on
-    the classpath. Offers the same write_batch and read as BatchStore.
+    the classpath. Offers the same write_batch, read and newest_batches as BatchStore.
     """
 
     def __init__(self, spark: SparkSession, uri: str, database: str, collection: str, id_columns: list[str]):
@@ -202,3 +204,7 @@ class MongoCollectionStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load()
+
+    def newest_batches(self, rows: int) -> DataFrame:
+        """All stored posts; a collection has no folders to skip, so the caller's cut does the rest."""
+        return self.read(INGESTED_POST)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tonepulse.operators import reports
 from tonepulse.operators.window import drop_invalid_time, recent_window, report_window
 from tonepulse.schemas import RECENT_WINDOW_ROWS
-from tonepulse.sources.store import BatchStore
+from tonepulse.sources.store import BatchStore, MongoCollectionStore
 from tonepulse.sources.tables import stored_posts
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ def report_tables(snapshot: DataFrame, newest_first: list[Column]) -> dict[str,
         "topic_sentiment_counts": reports.topic_sentiment_counts(snapshot),
         "topic_sentiment_share": reports.topic_sentiment_share(snapshot),
         "topic_sentiment_matrix": reports.topic_sentiment_matrix(snapshot),
-        "volume_per_minute": reports.volume_per_bucket(snapshot, 60),
-        "positive_share_over_time": reports.positive_share_per_bucket(snapshot, 300),
+        "volume_per_minute": reports.volume_per_bucket(snapshot, 60, bounded_counts=True),
+        "positive_share_over_time": reports.positive_share_per_bucket(snapshot, 300, bounded_counts=True),
         "latest_messages": reports.latest_messages(snapshot, newest_first=newest_first),
     }
 
@@ -80,14 +80,14 @@ def refresh_pass(spark: SparkSession, posts: DataFrame, out_root: str, pass_id:
     return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", newest_first)
 
 
-def store_refresh_pass(spark: SparkSession, store_root: str, out_root: str, pass_id: str) -> DataFrame:
+def store_refresh_pass(spark: SparkSession, store: BatchStore | MongoCollectionStore, out_root: str, pass_id: str) -> DataFrame:
     """One pass over an ingest store: window from its newest batches, rewrite the reports.
 
-    Only the newest batch folders that hold the window are read, so a pass
-    costs the same however long the store's history is.
+    Of a store in batch folders, only the newest folders that hold the window are
+    read; counting the rows of older ones takes their files' metadata alone.
     """
     arrival = [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
-    newest = BatchStore(spark, store_root).newest_batches(RECENT_WINDOW_ROWS)
+    newest = store.newest_batches(RECENT_WINDOW_ROWS)
     window = recent_window(newest, RECENT_WINDOW_ROWS, key=("record_time", "partition", "offset"))
     snapshot_path = f"{out_root.rstrip('/')}/snapshots/pass={pass_id}"
     drop_invalid_time(window).write.mode("errorifexists").parquet(snapshot_path)
@@ -95,6 +95,25 @@ def store_refresh_pass(spark: SparkSession, store_root: str, out_root: str, pass
     return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", [F.col("datetime").desc(), *arrival])
 
 
+def _repeat(refresh: Callable[[str], DataFrame], every_seconds: float, passes: int | None) -> None:
+    """Call ``refresh`` with a new pass id again and again, pausing in between.
+
+    A pass that fails, for example because the store cannot be reached, is logged
+    and the next one tries again.
+    """
+    run = uuid.uuid4().hex
+    done = 0
+    while passes is None or done < passes:
+        started = time.monotonic()
+        try:
+            headline = refresh(f"{run}-{done}").first()
+            log.info("refresh pass %d: %s in %.1fs", done, headline, time.monotonic() - started)
+        except Exception:
+            log.exception("refresh pass %d failed; trying again in %s s", done, every_seconds)
+        done += 1
+        time.sleep(every_seconds)
+
+
 def run_refresh_loop(
     spark: SparkSession,
     data_dir: str,
@@ -104,14 +123,18 @@ def run_refresh_loop(
     read_posts: Callable[[SparkSession, str], DataFrame] = stored_posts,
 ) -> None:
     """Repeat the refresh pass, pausing every_seconds between passes."""
-    run = uuid.uuid4().hex
-    done = 0
-    while passes is None or done < passes:
-        started = time.monotonic()
-        headline = refresh_pass(spark, read_posts(spark, data_dir), out_root, f"{run}-{done}").first()
-        log.info("refresh pass %d: %s in %.1fs", done, headline, time.monotonic() - started)
-        done += 1
-        time.sleep(every_seconds)
+    _repeat(lambda pass_id: refresh_pass(spark, read_posts(spark, data_dir), out_root, pass_id), every_seconds, passes)
+
+
+def run_store_refresh_loop(
+    spark: SparkSession,
+    store: BatchStore | MongoCollectionStore,
+    out_root: str,
+    every_seconds: float = REFRESH_SECONDS,
+    passes: int | None = None,
+) -> None:
+    """Repeat the refresh pass over an ingest store, pausing every_seconds between passes."""
+    _repeat(lambda pass_id: store_refresh_pass(spark, store, out_root, pass_id), every_seconds, passes)
 
 
 def live_window_steps(window, reports_root: str) -> Callable[[DataFrame, int], None]:
@@ -130,17 +153,3 @@ def live_window_steps(window, reports_root: str) -> Callable[[DataFrame, int], N
         write_reports(drop_invalid_time(snapshot), reports_root, newest_first)
 
     return step
-
-
-def run_store_refresh_loop(
-    spark: SparkSession, store_root: str, out_root: str, every_seconds: float = REFRESH_SECONDS, passes: int | None = None
-) -> None:
-    """Repeat the refresh pass over an ingest store, pausing every_seconds between passes."""
-    run = uuid.uuid4().hex
-    done = 0
-    while passes is None or done < passes:
-        started = time.monotonic()
-        headline = store_refresh_pass(spark, store_root, out_root, f"{run}-{done}").first()
-        log.info("store refresh pass %d: %s in %.1fs", done, headline, time.monotonic() - started)
-        done += 1
-        time.sleep(every_seconds)
