@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from tonepulse.sources.tables import table_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words and neighbouring tokens remembered by each Python worker, some 100 MB at most.
-MAX_REMEMBERED = 250_000
+#: Words and neighbouring tokens remembered by each Python worker, some 200 MB at most.
+MAX_REMEMBERED = 400_000
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
