@@ -93,6 +93,13 @@ def test_packing_repacks_the_emptiest_bins_of_many_lots(spark):
     assert packed.count() == 900 and len(fills) <= 1.03 * sum(r["n"] for r in fills) / 100 + 1
 
 
+def test_packing_ends_when_each_lot_fills_a_single_bin(spark):
+    items = spark.range(500).select("id", F.lit(1).cast("long").alias("length")).checkpoint()
+    packed = packing.pack(items, capacity=100, lot=40)
+    fills = [r["count"] for r in packed.groupBy("sequence_id").count().collect()]
+    assert sum(fills) == 500 and max(fills) <= 100 and len(fills) <= 6
+
+
 def test_genetic_step_never_loses_items():
     rng = random.Random(3)
     sizes = [rng.randint(1, 70) for _ in range(120)]

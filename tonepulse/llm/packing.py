@@ -9,7 +9,9 @@ islands work on a lot with different random choices; between epochs each island'
 best solution migrates to its neighbour. A lot at the lower bound of bins is done.
 
 Every lot may leave one bin half empty, so those bins are opened and packed again
-together until one lot holds them all.
+together until one lot holds them all. An opened bin stays in one lot, and a new lot
+takes in two at least: the lots become fewer even where each fills a single bin, as
+thousands of one-word documents do.
 
 Null text is an empty document; with its end mark it has one token. Repeated rows
 are packed as often as they come.
@@ -195,10 +197,10 @@ def _evolved(capacity: int) -> Column:
     return best
 
 
-def _pack_lots(items: DataFrame, n_lots: int, capacity: int) -> DataFrame:
-    """(id, length, lot, bin) for items (id, length) below the capacity."""
+def _pack_lots(items: DataFrame, capacity: int) -> DataFrame:
+    """(id, length, lot, bin) for items (id, length, lot) below the capacity."""
     best = _evolved(capacity)
-    lots = items.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_lots)).alias("lot")).agg(F.sort_array(F.collect_list(F.struct("length", "id"))).alias("items"))
+    lots = items.groupBy("lot").agg(F.sort_array(F.collect_list(F.struct("length", "id"))).alias("items"))
     islands = lots.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))).repartition("lot", "island")
     none = F.array().cast("array<array<int>>")
     state = islands.withColumn("best", best(F.col("items.length"), none, F.col("island")))
@@ -223,17 +225,22 @@ def pack(items: DataFrame, capacity: int = CAPACITY, lot: int = LOT) -> DataFram
     packed = items.where(F.col("length") == capacity).select("id", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     rest = items.where(F.col("length") < capacity).select("id", "length")
     count, round_no = rest.count(), 0
+    n_lots = -(-count // lot)
+    rest = rest.withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(max(n_lots, 1))))
     while count:
-        n_lots = -(-count // lot)
-        lots = _pack_lots(rest, n_lots, capacity).checkpoint()
+        lots = _pack_lots(rest, capacity).checkpoint()
         closed, count = lots, 0
         if n_lots > 1:
             # The emptiest bin of each lot is opened again.
             fills = lots.groupBy("lot", "bin").agg(F.sum("length").alias("fill"))
             opened = fills.groupBy("lot").agg(F.min_by("bin", "fill").alias("opened"))
             marked = lots.join(opened, "lot").checkpoint()
-            closed, rest = marked.where("bin <> opened"), marked.where("bin = opened").select("id", "length")
+            closed, rest = marked.where("bin <> opened"), marked.where("bin = opened")
             count = rest.count()
+            # As many opened bins as fill a lot with items on average.
+            together = max(2, lot * n_lots // count)
+            rest = rest.select("id", "length", F.floor(F.col("lot") / together).alias("lot"))
+            n_lots = -(-n_lots // together)
         before = Window.partitionBy("lot", "bin").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
         number = F.lit(round_no << 56) + F.shiftleft(F.col("lot").cast("long"), 16) + F.col("bin")
         packed = packed.unionByName(closed.select("id", number.alias("sequence_id"), F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")))
