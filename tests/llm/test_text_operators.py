@@ -44,6 +44,15 @@ def test_quality_keeps_prose_and_drops_symbol_noise(documents):
     assert kept[0]["text"] == prose(kept[0]["doc_id"], 200)
 
 
+def test_quality_drops_texts_without_common_words(documents):
+    common = {"the", "of", "and", "to"}
+    menus = [" ".join(w for w in prose(100 + i, 300).split() if w not in common) for i in range(3)]
+    # The only document of its language uses no common word; it must not become the measure.
+    odd = documents([(60, menus[0])]).withColumn("lang", F.lit("fr"))
+    docs = documents([*((i, prose(i, 60 + 10 * i)) for i in range(20)), *enumerate(menus, 50)]).unionByName(odd)
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs).collect()} == set(range(20))
+
+
 def test_bpe_equals_tiktoken_and_decodes(documents):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
     reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})

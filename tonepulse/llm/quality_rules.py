@@ -7,6 +7,11 @@ summed over the whole corpus, by Jensen-Shannon distance (0 equal, 1 disjoint);
 the nearest language counts, so text in two languages is not punished. A
 document too short for a histogram to mean anything skips that comparison.
 
+Word lists, menus and gibberish use no common word at all. How far such a text is from
+the nearest language follows from the references, and the limit lies a little below it:
+short prose uses few common words and comes close. A language whose own documents
+hardly use its common words is no measure and is left out.
+
 Rules on length and repetition come first. Everything is built-in column
 functions; the only data that reaches the driver is one histogram per language.
 
@@ -17,6 +22,7 @@ same. Repeated rows are judged one by one; extra columns are left alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,16 +44,21 @@ PUNCTUATION = ".,;:!?'\"()-"
 DIGITS = "0123456789"
 OTHER_WORDS = ""
 CLASSES = ("letters", "white", "digits", "punctuation", "other")
+#: Share of common words from which a language's documents count as prose.
+LEAST_COMMON = 0.1
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules; the distances lie between 0 and 1."""
+    """Limits of the rules; the distances lie between 0 and 1.
+
+    ``max_word_distance`` is a share of the distance that a text without common words has.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.8
+    max_word_distance: float = 0.92
     min_chars_for_classes: int = 200
     min_words_for_common: int = 50
 
@@ -119,6 +130,13 @@ def _word_divergence(shares: Column, language: int) -> Column:
     return F.aggregate(shares, F.lit(0.5), with_word)
 
 
+def wordless_distance(common: dict[str, float]) -> float:
+    """Distance of a text without any common word from the word shares of one language."""
+    other = common[OTHER_WORDS]
+    mean = (1 + other) / 2
+    return math.sqrt((other * math.log2(other / mean) if other > 0 else 0.0) / 2 - math.log2(mean) / 2 + (1 - other) / 2)
+
+
 def _nearest(distances: list[Column]) -> Column:
     """Square root of the smallest divergence; null when there is no reference."""
     if not distances:
@@ -187,10 +205,12 @@ def quality_report(
     at = F.col("starts")
     # A window covers three words, fewer when the next repeated window begins inside it.
     covered = F.aggregate(F.transform(at, lambda s, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - s, F.lit(3)))), F.lit(0), lambda a, n: a + n)
-    class_parts, word_parts = [], []
-    for k, (classes, _) in enumerate(references.values()):
+    class_parts, word_parts, wordless = [], [], []
+    for k, (classes, common) in enumerate(references.values()):
         class_parts.append(sum((_part(F.get("classes", F.lit(i)) / n_chars, F.lit(q)) for i, q in enumerate(classes)), F.lit(0.0)))
-        word_parts.append(_word_divergence(F.col("shares"), k))
+        if 1 - common[OTHER_WORDS] >= LEAST_COMMON:
+            word_parts.append(_word_divergence(F.col("shares"), k))
+            wordless.append(wordless_distance(common))
     judged = starts.select(
         F.col("id").alias(id_col),
         *names,
@@ -203,7 +223,7 @@ def quality_report(
         F.when(F.col("n_words") >= rules.min_words_for_common, _nearest(word_parts)).alias("word_distance"),
     )
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    close = (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= rules.max_word_distance)
+    close = (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= rules.max_word_distance * min(wordless, default=1.0))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & close)
 
 
