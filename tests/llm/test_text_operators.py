@@ -166,6 +166,22 @@ def test_passages_stay_in_one_document(documents, empty_documents):
     assert passage_dedup.remove_repeated_passages(empty_documents).count() == 0
 
 
+def test_whole_passages_go_also_with_a_changed_word(documents):
+    texts, rests = [], []
+    for i in range(40):
+        passage = prose(3000 + i, 51 if i % 2 else 60).split()
+        before, after = f"{prose(i, 40)} before{i}", f"after{i} {prose(i + 500, 40)}"
+        texts.append(f"start {' '.join(passage)} end")
+        if i % 2 == 0:
+            k = 6 + i
+            passage[k : k + 1] = [["changed"], [], ["one", passage[k]]][i % 3]
+        texts.append(f"{before} {' '.join(passage)} {after}")
+        rests.append(f"{before} {after}")
+    rows = {r["doc_id"]: r["text"] for r in passage_dedup.remove_repeated_passages(documents(enumerate(texts))).collect()}
+    assert [rows[2 * i] for i in range(40)] == texts[::2]
+    assert [rows[2 * i + 1] for i in range(40)] == rests
+
+
 def test_paragraph_starts_do_not_depend_on_what_precedes():
     passage = prose(8, 80)
     alone, inside = (
