@@ -80,6 +80,13 @@ def test_archives_read_back(spark, tmp_path):
     assert [(r["record_id"], r["payload"]) for r in slim] == [("<urn:page:4>", None)]
 
 
+def test_archives_keep_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "http://a/", "<p>a</p>"), (None, None, "<p>b</p>"), (7, "http://c/", "<p>a</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = warc.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"]) for r in got) == [(0, 8, "response"), (0, 8, "response"), (7, 8, "response")]
+
+
 def test_chat_events_fold_into_messages(spark):
     events = [
         (1, "u", 0, "message", "user", "hello"), (1, "a", 1, "message", "assistant", ""), (1, "a", 2, "delta", None, "first"),

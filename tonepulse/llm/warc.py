@@ -18,6 +18,7 @@ The same tests reach the reader from ``where("record_type = ...")`` and
 ``spark.sql.python.filterPushdown.enabled`` is on; ``read_archive`` turns it on.
 
 A null html is an empty payload. A null url leaves out the target header.
+A page without an id is stored in full under a record id without a number.
 Repeated rows give repeated records with the same id.
 """
 
@@ -62,7 +63,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id_
     safe_url = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "%", "%25"), "\r", "%0D"), "\n", "%0A")
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("id").cast("string"), F.lit(">"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), safe_url), F.lit("")),
         F.coalesce(F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">")), F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
@@ -229,7 +230,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "warc")
     write_archive(spark.read.parquet(table_path(data_dir, "pages")), folder)
     records = read_archive(spark, folder, group_bytes=str(16 << 20))
-    page = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1).cast("long")
+    page = lambda c: F.nullif(F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1), F.lit("")).cast("long")
     payload = F.col("payload")
     return records.select(
         page("record_id").alias("page_id"),
