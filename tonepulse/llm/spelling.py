@@ -35,10 +35,10 @@ MIN_COUNT = 2
 RATIO = 10
 LETTERS = "A-Za-zÀ-ÿ"
 #: Code points in the matrices of a shared task, and of a block of a large group.
-BUNDLE_CELLS = 1 << 21
+BUNDLE_CELLS = 1 << 19
 BLOCK_CELLS = 1 << 16
 #: Distinct words a task counts before it passes them on.
-COUNTED_TOGETHER = 500_000
+COUNTED_TOGETHER = 100_000
 PAIRS_AT_ONCE = 1 << 14
 
 
