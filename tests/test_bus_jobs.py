@@ -104,6 +104,13 @@ PAYLOADS = [
     ('{"topic":"tech"}', (None, "tech", None)),
     ("not json", (None, None, None)),
     ('{"text":"cut","topic":"te', (None, None, None)),
+    # These try to close whatever the parser puts around a payload.
+    ('{"text":"a"}],"_end":1,"q":[{}', (None, None, None)),
+    ('{"text":"a"}],"_end":1}', (None, None, None)),
+    ('{"text":"a"},{"_end":1}]', (None, None, None)),
+    ('{"text":"a"}]', (None, None, None)),
+    ('{"text":"a","_end":1}', ("a", None, None)),
+    ('{"text":"a"},{"text":"b"}', (None, None, None)),
     (None, (None, None, None)),
     ('{"text":"x"}', ("x", None, None)),
     ('{"text":"x","topic":"tech","timestamp":"soon"}', ("x", "tech", None)),

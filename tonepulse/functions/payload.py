@@ -1,5 +1,7 @@
 """Decoding, parsing and encoding of bus payloads."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +23,22 @@ _QUOTED_TIMESTAMP = r'"timestamp"\s*:\s*"'
 _STRICT = {"allowSingleQuotes": "false"}
 
 
+# Closes the frame around every payload. Senders cannot know it, as each process draws its own.
+_END = secrets.randbits(62)
+
+
 def _framed(body: Column) -> Column:
-    """The payload inside a larger object, which only parses to its end if the payload is complete.
+    """The payload as the first of two array elements; the second shows that the parser got to the end.
 
     Spark's parser alone stops after the first object and ignores what follows.
     """
-    return F.concat(F.lit('{"_posts":['), body, F.lit('],"_end":1}'))
-
-
-def _frame(payload: T.DataType) -> T.StructType:
-    return T.StructType().add("_posts", T.ArrayType(payload)).add("_end", T.IntegerType())
+    return F.concat(F.lit("["), body, F.lit(f',{{"_end":{_END}}}]'))
 
 
-def _one_object(posts: Column, end: Column) -> Column:
-    return (end == 1) & (F.size(posts) == 1) & F.get(posts, F.lit(0)).isNotNull()
+def _only(held: Column) -> Column:
+    """The payload's object if the frame around it is whole and holds nothing else."""
+    whole = (F.size(held) == 2) & (F.get(held, F.lit(1))["_end"].cast("string") == str(_END))
+    return F.when(whole, F.get(held, F.lit(0)))
 
 
 def decode_payload(value: Column) -> Column:
@@ -63,8 +67,9 @@ def with_parsed_payload(df: DataFrame, text: str, with_author: bool = False) ->
     """
     body = F.regexp_replace(F.col(text), _BOM_PREFIX, "")
     schema = PAYLOAD_WITH_AUTHOR if with_author else PAYLOAD
-    held = df.select("*", F.inline(F.array(F.from_json(_framed(body), _frame(schema), _STRICT))))
-    only = F.when(_one_object(F.col("_posts"), F.col("_end")), F.get("_posts", F.lit(0)))
+    framed = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.LongType())]))
+    held = df.select("*", F.explode(F.array(F.from_json(_framed(body), framed, _STRICT))).alias("_held"))
+    only = _only(F.col("_held"))
     parsed = held.select(*df.columns, *[only[f.name].alias(f.name) for f in schema.fields])
     ts = F.col("timestamp")
     # from_json reads the strings "NaN" and "Infinity" as doubles; a JSON
@@ -74,14 +79,18 @@ def with_parsed_payload(df: DataFrame, text: str, with_author: bool = False) ->
     return parsed.withColumn("timestamp", checked)
 
 
+def json_fields(text: Column) -> Column:
+    """Every field of a payload that is one JSON object, as a map of strings; null for any other payload."""
+    body = F.regexp_replace(text, _BOM_PREFIX, "")
+    return _only(F.from_json(_framed(body), T.ArrayType(T.MapType(T.StringType(), T.StringType())), _STRICT))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the decoded payload is one JSON object (by the parser's rules).
 
     Null for a null payload.
     """
-    body = F.regexp_replace(text, _BOM_PREFIX, "")
-    held = F.from_json(_framed(body), _frame(T.MapType(T.StringType(), T.StringType())), _STRICT)
-    return F.when(text.isNotNull(), F.coalesce(_one_object(held["_posts"], held["_end"]), F.lit(False)))
+    return F.when(text.isNotNull(), json_fields(text).isNotNull())
 
 
 def parse_outcome(value: Column, text: Column, parsed_text: Column, parsed_topic: Column, parsed_timestamp: Column) -> Column:
