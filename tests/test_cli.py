@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tonepulse.cli import main
 from tonepulse.sources.tables import stored_posts
-from tonepulse.streaming.refresh import run_refresh_loop
+from tonepulse.streaming.refresh import ReportTables, run_refresh_loop
 from tonepulse.workspace import new_run_folder
 
 
@@ -27,10 +27,10 @@ def test_publish_then_ingest_from_the_command_line(spark, sf001):
     assert stored + rejected == records.where(F.col("topic") == "social_posts").count()
 
     main(["refresh", "--data", sf001, "--out", f"{run}/dash", "--every", "0", "--passes", "2"])
-    assert spark.read.parquet(f"{run}/dash/reports/latest_messages").count() == 50
+    assert ReportTables(spark, f"{run}/dash/reports").read("latest_messages").count() == 50
 
     main(["refresh", "--store", f"{run}/store", "--out", f"{run}/live", "--every", "0", "--passes", "1"])
-    headline = spark.read.parquet(f"{run}/live/reports/sentiment_kpis").first()
+    headline = ReportTables(spark, f"{run}/live/reports").read("sentiment_kpis").first()
     store = spark.read.parquet(f"{run}/store")
     newest = store.orderBy(F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()).limit(2000)
     usable = newest.where(F.col("timestamp").between(-9223372036, 9223372036))
@@ -42,9 +42,9 @@ def test_live_command_rewrites_reports(spark, sf001):
     records = spark.read.parquet(os.path.join(sf001, "post_stream.parquet"))
     records.write.parquet(f"{run}/bus/all")
     main(["live", "--source", f"{run}/bus/*", "--root", f"{run}/live", "--lexicon", os.path.join(sf001, "lexicon.parquet"), "--once"])
-    kpis = spark.read.parquet(f"{run}/live/reports/sentiment_kpis").first()
+    kpis = ReportTables(spark, f"{run}/live/reports").read("sentiment_kpis").first()
     assert 0 < kpis.total <= 2000
-    assert spark.read.parquet(f"{run}/live/reports/latest_messages").count() == 50
+    assert ReportTables(spark, f"{run}/live/reports").read("latest_messages").count() == 50
 
 
 def test_refresh_loop_goes_on_after_a_failed_read(spark, sf001):
@@ -58,4 +58,4 @@ def test_refresh_loop_goes_on_after_a_failed_read(spark, sf001):
 
     run_refresh_loop(spark, sf001, run, every_seconds=0, passes=2, read_posts=read_posts)
     assert len(reads) == 2
-    assert spark.read.parquet(f"{run}/reports/latest_messages").count() == 50
+    assert ReportTables(spark, f"{run}/reports").read("latest_messages").count() == 50

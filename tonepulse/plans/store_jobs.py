@@ -8,13 +8,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonepulse.functions.timecols import MICROS_PER_SECOND
 from tonepulse.operators import bus
+from tonepulse.operators.repair import repaired_posts
 from tonepulse.operators.scoring import Lexicon, label_posts
-from tonepulse.schemas import POSTS_TOPIC
+from tonepulse.schemas import INGESTED_POST, POSTS_TOPIC, QUARANTINED_RECORD
 from tonepulse.sources.bus import publish
-from tonepulse.sources.store import BatchStore, VersionedTable
+from tonepulse.sources.store import BatchStore, KeyRangeTable, VersionedTable, bus_range
 from tonepulse.sources.tables import bus_records, lexicon, post_archive, stored_posts
 from tonepulse.workspace import new_run_folder
 
@@ -31,6 +33,7 @@ LOAD_A_END = dt.datetime(2025, 6, 10, tzinfo=dt.timezone.utc)
 LOAD_B_START = dt.datetime(2025, 6, 8, tzinfo=dt.timezone.utc)
 
 STORED_COLUMNS = ["seq", "doc_id", "text", "topic", "timestamp", "sentiment"]
+BUS_POSITION = ["partition", "offset"]
 LABELLED_RECORD_COLUMNS = ["partition", "offset", "text", "topic", "timestamp", "polarity", "sentiment"]
 
 
@@ -85,7 +88,7 @@ def upsert_posts_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     offset), and merging B again changes nothing.
     """
     run = new_run_folder(spark, "upsert_store")
-    table = VersionedTable.create(spark, f"{run}/store")
+    table = labelled_store(spark, f"{run}/store")
     # Records are parsed and labelled once; both loads read the staged labels.
     labelled_records(bus_records(spark, data_dir), Lexicon(lexicon(spark, data_dir))).select(
         "record_time", *LABELLED_RECORD_COLUMNS
@@ -93,11 +96,46 @@ def upsert_posts_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = spark.read.parquet(f"{run}/labelled")
     load_a = labelled.where(F.col("record_time") < F.lit(LOAD_A_END)).drop("record_time")
     load_b = labelled.where(F.col("record_time") >= F.lit(LOAD_B_START)).drop("record_time")
-    keys = ["partition", "offset"]
-    table.merge(load_a, keys)
-    table.merge(load_b, keys)
-    table.merge(load_b, keys)
-    return table.read().select(*LABELLED_RECORD_COLUMNS)
+    for load in (load_a, load_b, load_b):
+        table.merge(load)
+    return table.read()
+
+
+def labelled_store(spark: SparkSession, root: str) -> KeyRangeTable:
+    """Labelled posts keyed by bus position."""
+    schema = T.StructType([f for f in INGESTED_POST.fields if f.name in LABELLED_RECORD_COLUMNS])
+    return KeyRangeTable(spark, root, schema, BUS_POSITION, bus_range())
+
+
+def quarantine_store(spark: SparkSession, root: str) -> KeyRangeTable:
+    """Rejected records keyed by bus position."""
+    return KeyRangeTable(spark, root, QUARANTINED_RECORD, BUS_POSITION, bus_range())
+
+
+def reingest_repaired(records: DataFrame, lex: Lexicon, store: KeyRangeTable, quarantine: KeyRangeTable, staged: str) -> DataFrame:
+    """Repair faulty records, merge them into the store and take them out of quarantine.
+
+    The repaired posts are written to the new folder ``staged`` first, so both tables change by
+    the same rows. The store goes first: after a failure in between, a rerun finishes the move.
+    """
+    label_posts(repaired_posts(records), BUS_POSITION, lex).select(*LABELLED_RECORD_COLUMNS).write.parquet(staged)
+    repaired = records.sparkSession.read.parquet(staged)
+    store.merge(repaired)
+    quarantine.remove(repaired)
+    return repaired
+
+
+def repair_and_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and quarantine all bus records, then repair known sender faults in them.
+
+    Returns the repaired posts, which the store then holds and the quarantine no longer does.
+    """
+    run = new_run_folder(spark, "repair")
+    records, lex = bus.on_topic(bus_records(spark, data_dir)), Lexicon(lexicon(spark, data_dir))
+    store, quarantine = labelled_store(spark, f"{run}/store"), quarantine_store(spark, f"{run}/quarantine")
+    store.merge(labelled_records(records, lex))
+    quarantine.merge(bus.quarantined(records))
+    return reingest_repaired(records, lex, store, quarantine, f"{run}/repaired").drop("polarity")
 
 
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

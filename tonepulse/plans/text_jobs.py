@@ -10,12 +10,18 @@ from tonepulse.functions.timecols import utc_day
 from tonepulse.operators.partitioning import spread
 from tonepulse.operators.ranking import top_k_per_group
 from tonepulse.operators.reports import share_pct
+from tonepulse.operators.topics import known_topic, predict_topics, train_topics
 from tonepulse.operators.window import drop_invalid_time
 from tonepulse.schemas import NEGATIVE, NEUTRAL, POSITIVE
 from tonepulse.sources.tables import stored_posts
 
 # Words per label in the frequency report.
 TOP_WORDS = 20
+# Trending words per day, and the days before that they are measured against.
+TRENDING_WORDS = 10
+TREND_DAYS = 7
+# Every fifth post is held out from training the topic model.
+TOPIC_HOLDOUT = 5
 # Heavy hitters: every word with at least this share of all word occurrences.
 HEAVY_HITTER_SHARE = 0.005
 # Sampling rate and seed of the sampled label shares.
@@ -85,6 +91,37 @@ def dedup_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trending_words_by_day(spark: SparkSession, data_dir: str, k: int = TRENDING_WORDS, days: int = TREND_DAYS) -> DataFrame:
+    """For each UTC event day, the ten words whose use rose most above the week before.
+
+    A post counts once for each word it holds, and copies of a post count once. The score
+    weighs the rise over the mean of the seven calendar days before against chance; days
+    without posts count as zero. Only daily counts meet in a window, one row per word and day.
+    """
+    posts = stored_posts(spark, data_dir).select("text", "topic", "timestamp", "sentiment").distinct()
+    dated = drop_invalid_time(posts).select(utc_day(F.col("datetime")).alias("day"), "text")
+    held = spread(dated).select("day", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    daily = held.groupBy("day", "word").agg(F.count(F.lit(1)).alias("nb_posts")).withColumn("_day", F.unix_date("day"))
+    before = Window.partitionBy("word").orderBy("_day").rangeBetween(-days, -1)
+    risen = daily.withColumn("nb_before", F.coalesce(F.sum("nb_posts").over(before), F.lit(0)))
+    rise = days * F.col("nb_posts") - F.col("nb_before")
+    scored = risen.where(rise > 0).withColumn("score", (rise * rise).cast("double") / (F.col("nb_before") + days))
+    ranked = top_k_per_group(scored, ["day"], [F.col("score").desc(), F.col("nb_posts").desc(), F.col("word").asc()], k)
+    return ranked.select("day", F.col("rank").cast("int").alias("rank"), "word", "nb_posts", "nb_before", "score")
+
+
+def fill_missing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A topic learned from text for every stored post without a valid one.
+
+    A fifth of the posts with a valid topic is held out from training and predicted as
+    well, so that accuracy can be read off the result.
+    """
+    posts = stored_posts(spark, data_dir).select("seq", "text", known_topic(F.col("topic")).alias("known"))
+    held_out = F.col("seq") % TOPIC_HOLDOUT == 0
+    model = train_topics(posts.where(~held_out), topic="known")
+    return predict_topics(model, posts.where(held_out | F.col("known").isNull())).select("seq", "known", "predicted")
+
+
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words making up at least half a percent of all word occurrences.
 

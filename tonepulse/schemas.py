@@ -54,6 +54,9 @@ STORED_POST = T.StructType(
     ]
 )
 
+# The same post in a document collection, where the id alone tells the order of arrival.
+STORED_DOCUMENT = T.StructType([f for f in STORED_POST.fields if f.name != "seq"])
+
 ARCHIVED_POST = T.StructType(
     [
         T.StructField("post_id", T.LongType()),
@@ -95,3 +98,13 @@ INGESTED_POST = T.StructType(
         T.StructField("sentiment", T.StringType()),
     ]
 )
+
+# A bus record that cannot become a post, with the reason.
+QUARANTINED_RECORD = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)

@@ -4,16 +4,22 @@ BatchStore keeps one folder per micro-batch id, so writing a batch id again
 replaces that batch and never adds rows: replays are idempotent.
 VersionedTable writes each new content as a new folder and commits it by
 appending a small marker, so readers see the old or the new content, never a
-mix; merges and compactions go through it.
+mix; compactions go through it.
+KeyRangeTable does the same for parts of a table, so a merge only rewrites the key
+ranges it changes.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonepulse.schemas import INGESTED_POST
 
@@ -208,3 +214,100 @@ class MongoCollectionStore:
     def newest_batches(self, rows: int) -> DataFrame:
         """All stored posts; a collection has no folders to skip, so the caller's cut does the rest."""
         return self.read(INGESTED_POST)
+
+
+class DocumentFolder:
+    """A document collection kept as JSON files in a folder, one document per line.
+
+    This is what exports of document databases look like. Fields that a document lacks read
+    as null, and unknown ones are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def insert(self, documents: DataFrame) -> None:
+        documents.write.mode("append").json(self.path)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).json(self.path)
+
+
+class KeyRangeTable:
+    """A table with unique keys, cut into key ranges that are replaced one by one.
+
+    A manifest names the folder that holds each range now. A merge writes the ranges it
+    changes to a new folder and then names them in the manifest with one small file, so
+    readers see all of a merge or nothing, and the other ranges keep their files.
+
+    ``key_range`` gives a row's range as a string computed from its keys. Ranges should hold
+    an even number of rows; ``bus_range`` cuts bus positions that way.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], key_range: Column):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.key_range = key_range
+
+    def folders(self) -> dict[str, str]:
+        """The folder of every range that holds rows."""
+        try:
+            log = self.spark.read.schema("number long, key_range string, folder string").json(f"{self.root}/manifest")
+            newest = log.groupBy("key_range").agg(F.max(F.struct("number", "folder")).alias("newest")).select("key_range", "newest.folder").collect()
+        except AnalysisException:
+            return {}
+        return {r["key_range"]: r["folder"] for r in newest if r["folder"] is not None}
+
+    def read(self, ranges: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some ranges."""
+        folders = self.folders()
+        wanted = folders if ranges is None else {r: folders[r] for r in ranges if r in folders}
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{folder}/key_range={r}" for r, folder in wanted.items()])
+
+    def _ranges(self, rows: DataFrame) -> list[str]:
+        return [r[0] for r in rows.select(self.key_range).distinct().collect()]
+
+    def _replace(self, ranges: list[str], content: DataFrame) -> None:
+        folder = uuid.uuid4().hex
+        content.withColumn("key_range", self.key_range).repartition("key_range").write.partitionBy("key_range").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("key_range", T.StringType())])).parquet(f"{self.root}/{folder}")
+        filled = {r[0] for r in written.select("key_range").distinct().collect()}
+        number = time.time_ns()
+        entries = [(number, r, folder if r in filled else None) for r in ranges]
+        self.spark.createDataFrame(entries, "number long, key_range string, folder string").coalesce(1).write.mode("append").json(f"{self.root}/manifest")
+
+    def merge(self, updates: DataFrame) -> list[str]:
+        """Insert new keys and replace the rows of known ones; returns the ranges that changed.
+
+        Rows with the same key must be copies of each other. Updates that the table holds
+        already change nothing and rewrite no file.
+        """
+        columns = self.schema.fieldNames()
+        updates = updates.select(*columns).dropDuplicates(self.keys)
+        current = self.read(self._ranges(updates))
+        held = current.select(*self.keys, F.struct(*columns).alias("_held"))
+        new = updates.join(held, self.keys, "left").where(~F.struct(*columns).eqNullSafe(F.col("_held"))).select(*columns)
+        changed = self._ranges(new)
+        if changed:
+            kept = self.read(changed).join(updates.select(*self.keys), self.keys, "left_anti")
+            self._replace(changed, kept.select(*columns).unionByName(updates.where(self.key_range.isin(changed))))
+        return changed
+
+    def remove(self, keys: DataFrame) -> list[str]:
+        """Delete the rows with these keys; returns the ranges that changed."""
+        gone = keys.select(*self.keys).distinct()
+        held = self.read(self._ranges(gone)).join(gone, self.keys, "left_semi")
+        changed = self._ranges(held)
+        if changed:
+            self._replace(changed, self.read(changed).join(gone, self.keys, "left_anti").select(*self.schema.fieldNames()))
+        return changed
+
+
+def bus_range(rows: int = 1_000_000) -> Column:
+    """Ranges of bus positions: so many offsets of one partition each."""
+    return F.concat_ws("-", F.col("partition").cast("string"), F.floor(F.col("offset") / rows).cast("string"))

@@ -2,7 +2,8 @@
 
 A pass takes the recent window once, writes it as the pass's snapshot, and
 computes every report from that written snapshot, so all reports of a pass
-agree. Report tables are replaced whole on each pass.
+agree. Readers see all reports of one pass: a pass that fails midway leaves those of
+the last finished one in place.
 """
 
 from __future__ import annotations
@@ -10,16 +11,18 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonepulse.operators import reports
-from tonepulse.operators.window import drop_invalid_time, recent_window, report_window
-from tonepulse.schemas import RECENT_WINDOW_ROWS
-from tonepulse.sources.store import BatchStore, MongoCollectionStore
+from tonepulse.operators.window import drop_invalid_time, recent_window
+from tonepulse.schemas import RECENT_WINDOW_ROWS, STORED_DOCUMENT
+from tonepulse.sources.store import BatchStore, DocumentFolder, MongoCollectionStore
 from tonepulse.sources.tables import stored_posts
 
 log = logging.getLogger(__name__)
@@ -53,63 +56,136 @@ UNBOUNDED_REPORTS = {"volume_per_minute", "positive_share_over_time"}
 PARALLEL_REPORT_WRITES = 8
 
 
-def write_reports(snapshot: DataFrame, reports_root: str, newest_first: list[Column]) -> DataFrame:
-    """Replace every report table under reports_root; returns the headline KPIs."""
-    tables = report_tables(snapshot, newest_first)
+class ReportTables:
+    """The report tables of the newest finished pass under ``root``.
+
+    Passes write to a few slots in turn. A pass counts once its number is written, after all
+    of its tables, so readers never mix two passes. A reader can go on with the tables it
+    opened while the next passes write to the other slots.
+    """
+
+    SLOTS = 4
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def newest(self) -> int | None:
+        """The number of the last finished pass, or None before the first."""
+        try:
+            return self.spark.read.schema("number long").json(f"{self.root}/passes/*").agg(F.max("number")).first()[0]
+        except AnalysisException:
+            return None
+
+    def _slot(self, number: int) -> str:
+        return f"{self.root}/slot={number % self.SLOTS}"
+
+    def write(self, tables: dict[str, DataFrame]) -> None:
+        """Write all tables of a pass side by side, then show them to readers."""
+        last = self.newest()
+        number = 0 if last is None else last + 1
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, table = item
+            out = table if name in UNBOUNDED_REPORTS else table.coalesce(1)
+            out.write.mode("overwrite").parquet(f"{self._slot(number)}/{name}")
+
+        with ThreadPoolExecutor(max_workers=PARALLEL_REPORT_WRITES) as pool:
+            for done in [pool.submit(write, item) for item in tables.items()]:
+                done.result()
+        self.spark.createDataFrame([(number,)], "number long").coalesce(1).write.mode("overwrite").json(f"{self.root}/passes/{number % self.SLOTS}")
+
+    def read(self, name: str) -> DataFrame:
+        """One report of the newest finished pass."""
+        number = self.newest()
+        if number is None:
+            raise FileNotFoundError(f"no finished pass in {self.root}")
+        return self.spark.read.parquet(f"{self._slot(number)}/{name}")
 
-    def write(item: tuple[str, DataFrame]) -> None:
-        name, table = item
-        out = table if name in UNBOUNDED_REPORTS else table.coalesce(1)
-        out.write.mode("overwrite").parquet(f"{reports_root.rstrip('/')}/{name}")
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_REPORT_WRITES) as pool:
-        for done in [pool.submit(write, item) for item in tables.items()]:
-            done.result()
-    return snapshot.sparkSession.read.parquet(f"{reports_root.rstrip('/')}/sentiment_kpis")
+def write_reports(snapshot: DataFrame, reports_root: str, newest_first: list[Column]) -> DataFrame:
+    """Replace every report table under reports_root at once; returns the headline KPIs."""
+    tables = ReportTables(snapshot.sparkSession, reports_root)
+    tables.write(report_tables(snapshot, newest_first))
+    return tables.read("sentiment_kpis")
 
 
-def refresh_pass(spark: SparkSession, posts: DataFrame, out_root: str, pass_id: str) -> DataFrame:
-    """One pass over stored posts (with seq): snapshot the window, rewrite the reports.
+def refresh_snapshot(window: DataFrame, out_root: str, pass_id: str, newest_first: list[Column]) -> DataFrame:
+    """Store a window as the snapshot of a pass and write all reports from it; returns the headline.
 
-    ``pass_id`` names the pass's snapshot folder and must be new for each pass.
+    A snapshot without posts leaves the reports as they are.
     """
     snapshot_path = f"{out_root.rstrip('/')}/snapshots/pass={pass_id}"
-    report_window(posts).write.mode("errorifexists").parquet(snapshot_path)
-    snapshot = spark.read.parquet(snapshot_path)
-    newest_first = [F.col("datetime").desc(), F.col("seq").desc()]
+    window.write.mode("errorifexists").parquet(snapshot_path)
+    snapshot = window.sparkSession.read.schema(window.schema).parquet(snapshot_path)
+    if snapshot.isEmpty():
+        return reports.sentiment_kpis(snapshot)
     return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", newest_first)
 
 
+def refresh_pass(spark: SparkSession, posts: DataFrame, out_root: str, pass_id: str, arrival: str = "seq") -> DataFrame:
+    """One pass over stored posts: snapshot the window, write the reports, return the headline.
+
+    ``arrival`` names the unique column by which posts are newer. ``pass_id`` names the pass's
+    snapshot folder and must be new for each pass.
+    """
+    window = drop_invalid_time(recent_window(posts, key=(arrival,)))
+    return refresh_snapshot(window, out_root, pass_id, [F.col("datetime").desc(), F.col(arrival).desc()])
+
+
 def store_refresh_pass(spark: SparkSession, store: BatchStore | MongoCollectionStore, out_root: str, pass_id: str) -> DataFrame:
     """One pass over an ingest store: window from its newest batches, rewrite the reports.
 
     Of a store in batch folders, only the newest folders that hold the window are
     read; counting the rows of older ones takes their files' metadata alone.
     """
-    arrival = [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()]
-    newest = store.newest_batches(RECENT_WINDOW_ROWS)
-    window = recent_window(newest, RECENT_WINDOW_ROWS, key=("record_time", "partition", "offset"))
-    snapshot_path = f"{out_root.rstrip('/')}/snapshots/pass={pass_id}"
-    drop_invalid_time(window).write.mode("errorifexists").parquet(snapshot_path)
-    snapshot = spark.read.parquet(snapshot_path)
-    return write_reports(snapshot, f"{out_root.rstrip('/')}/reports", [F.col("datetime").desc(), *arrival])
+    arrival = ("record_time", "partition", "offset")
+    window = recent_window(store.newest_batches(RECENT_WINDOW_ROWS), RECENT_WINDOW_ROWS, key=arrival)
+    return refresh_snapshot(drop_invalid_time(window), out_root, pass_id, [F.col(c).desc() for c in ("datetime", *arrival)])
+
 
+def document_refresh_pass(spark: SparkSession, documents: DocumentFolder, out_root: str, pass_id: str) -> DataFrame:
+    """One pass over a document collection, whose ids grow with arrival; returns the snapshot's posts."""
+    refresh_pass(spark, documents.read(STORED_DOCUMENT), out_root, pass_id, arrival="doc_id")
+    snapshot = spark.read.parquet(f"{out_root.rstrip('/')}/snapshots/pass={pass_id}")
+    return snapshot.select(*STORED_DOCUMENT.fieldNames())
 
-def _repeat(refresh: Callable[[str], DataFrame], every_seconds: float, passes: int | None) -> None:
-    """Call ``refresh`` with a new pass id again and again, pausing in between.
 
-    A pass that fails, for example because the store cannot be reached, is logged
-    and the next one tries again.
+@dataclass(frozen=True)
+class PassOutcome:
+    """What a refresh pass showed: ``ok``, ``waiting`` while the store holds no posts, or ``failed``."""
+
+    pass_no: int
+    status: str
+    total: int | None = None
+    pos_pct: float | None = None
+    neg_pct: float | None = None
+    neu_pct: float | None = None
+
+
+def run_passes(
+    refresh: Callable[[str], DataFrame],
+    every_seconds: float = REFRESH_SECONDS,
+    passes: int | None = None,
+    report: Callable[[PassOutcome], None] | None = None,
+) -> None:
+    """Call ``refresh`` with a new pass id again and again, pausing after every pass.
+
+    A pass that fails, for example because the store cannot be reached, is logged with its
+    error and the next one starts anew. ``report`` receives the outcome of every pass.
     """
-    run = uuid.uuid4().hex
-    done = 0
+    run, done = uuid.uuid4().hex, 0
     while passes is None or done < passes:
         started = time.monotonic()
         try:
-            headline = refresh(f"{run}-{done}").first()
-            log.info("refresh pass %d: %s in %.1fs", done, headline, time.monotonic() - started)
+            shown = refresh(f"{run}-{done}").first()
+            outcome = PassOutcome(done, "ok" if shown["total"] else "waiting", shown["total"], shown["pos_pct"], shown["neg_pct"], shown["neu_pct"])
+            log.info("refresh in %.1fs: %s", time.monotonic() - started, outcome)
         except Exception:
+            outcome = PassOutcome(done, "failed")
             log.exception("refresh pass %d failed; trying again in %s s", done, every_seconds)
+        if report is not None:
+            report(outcome)
         done += 1
         time.sleep(every_seconds)
 
@@ -123,7 +199,7 @@ def run_refresh_loop(
     read_posts: Callable[[SparkSession, str], DataFrame] = stored_posts,
 ) -> None:
     """Repeat the refresh pass, pausing every_seconds between passes."""
-    _repeat(lambda pass_id: refresh_pass(spark, read_posts(spark, data_dir), out_root, pass_id), every_seconds, passes)
+    run_passes(lambda pass_id: refresh_pass(spark, read_posts(spark, data_dir), out_root, pass_id), every_seconds, passes)
 
 
 def run_store_refresh_loop(
@@ -134,7 +210,7 @@ def run_store_refresh_loop(
     passes: int | None = None,
 ) -> None:
     """Repeat the refresh pass over an ingest store, pausing every_seconds between passes."""
-    _repeat(lambda pass_id: store_refresh_pass(spark, store, out_root, pass_id), every_seconds, passes)
+    run_passes(lambda pass_id: store_refresh_pass(spark, store, out_root, pass_id), every_seconds, passes)
 
 
 def live_window_steps(window, reports_root: str) -> Callable[[DataFrame, int], None]:
