@@ -25,6 +25,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,12 +38,21 @@ END_MARK = 1
 LOT = 4000
 ISLANDS = 2
 EPOCHS = 2
-#: Words remembered by each Python worker, some 100 MB at most.
-MAX_REMEMBERED = 400_000
+#: Pieces of words remembered by each Python worker, twice; some 100 MB at most.
+MAX_REMEMBERED = 150_000
+CLOSING_MARKS = frozenset(".,;:!?")
+
+
+def _pieces(word: str) -> tuple[str, ...]:
+    """Parts that the tokenizer encodes apart, upper case folded where it certainly does so too."""
+    plain = word.lower() if word.isascii() else word
+    if plain[-1] in CLOSING_MARKS and plain[:-1].isalpha():
+        return plain[:-1], plain[-1]
+    return (plain,)
 
 
 class WordTokens:
-    """Ids of a tokenizer that never joins text across white space, remembered word by word."""
+    """Ids of a lower-casing tokenizer that splits texts at white space and marks, remembered word by word."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -50,22 +60,44 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        last = [i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]
+        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_piece[last] = True
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
 
+    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece. Runs of letters go through the tokenizer as one text, where every run's last token shows."""
+        runs = [p for p in pieces if p.isalpha()]
+        others = [p for p in pieces if not p.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
+        if len(ends) != len(runs):
+            runs, ends, others = [], [], pieces
+        data = ids.tobytes()
+        return dict(zip(runs, [data[a:b] for a, b in zip([0, *ends], ends)])) | dict(zip(others, self._ids(others)))
+
+    def _remember(self, words: set[str]) -> None:
+        split = {w: _pieces(w) for w in words}
+        needed = {p for pieces in split.values() for p in pieces if p not in self.pieces}
+        known = needed & self.older.keys()
+        self.pieces.update([(p, self.older[p]) for p in known])
+        self.pieces.update(self._piece_ids(list(needed - known)))
+        self.words.update([(w, b"".join([self.pieces[p] for p in pieces])) for w, pieces in split.items()])
+
     def encode(self, text: str) -> bytes:
         if re.search("[\x1c-\x1f]", text):  # white space to Python only
             return self._ids([text])[0]
+        if len(self.pieces) > MAX_REMEMBERED:
+            # Pieces in use move over from the older ones when they are needed next.
+            self.older, self.pieces, self.words = self.pieces, {}, {}
         words = text.split()
-        missing = list({w for w in words if w not in self.words})
-        if missing:
-            if len(self.words) + len(missing) > MAX_REMEMBERED:
-                self.words.clear()
-                missing = list(set(words))
-            self.words.update(zip(missing, self._ids(missing)))
+        self._remember({w for w in words if w not in self.words})
         return b"".join([self.words[w] for w in words])
 
 
