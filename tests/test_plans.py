@@ -14,10 +14,12 @@ def _plan(df):
     return out.getvalue()
 
 
-def test_scorer_stays_in_the_jvm_and_broadcasts_the_lexicon(spark, sf001):
+def test_scorer_stays_in_the_jvm_and_never_joins_posts(spark, sf001):
     plan = _plan(scoring_jobs.score_polarity(spark, sf001))
     assert "EvalPython" not in plan
-    assert plan.count("BroadcastHashJoin") >= 2
+    # Joins and aggregates only build the lexicon, inside its subquery.
+    outside = re.sub(r"(?m)^ *:.*$", "", plan.split("\n\n")[0])
+    assert "FileScan" in outside and "Join" not in outside and "Aggregate" not in outside
 
 
 def test_payload_is_parsed_once_per_record(spark, sf001):

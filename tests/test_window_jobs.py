@@ -1,6 +1,7 @@
 import pytest
 
 from sqlcheck import assert_same
+from tonepulse.operators.window import recent_window
 from tonepulse.plans import window_jobs
 
 JOBS = [
@@ -35,3 +36,10 @@ def test_job_matches_sql(spark, sf001, name):
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(window_jobs, name)(spark, odd), odd, name)
+
+
+@pytest.mark.parametrize("keys", [[], [5], range(300), [i * i for i in range(300)], [*range(-9, 60), -(1 << 60), 1 << 61], [2**i for i in range(62)]])
+@pytest.mark.parametrize("n", [1, 50])
+def test_newest_keys_are_found_whatever_the_gaps(spark, keys, n):
+    posts = spark.createDataFrame([(k,) for k in keys], "seq long")
+    assert sorted(r.seq for r in recent_window(posts, n).collect()) == sorted(keys)[-n:]

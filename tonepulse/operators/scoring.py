@@ -16,10 +16,8 @@ Values are summed as integers in units of 1/80,000 (every step above is exact
 in those units) and divided once, so a label never depends on how rows were
 partitioned or summed.
 
-Physical plan: tokens are exploded with their neighbours, the lexicon is joined
-on the token (Spark broadcasts it while its size allows), hits are summed per post with map-side partial
-aggregation, and the sums are joined back to the posts on their key. No Python
-runs per row.
+Physical plan: each token is looked up in the lexicon within its row, so posts are neither
+exploded nor joined, and no text is shuffled. No Python runs per row.
 """
 
 from __future__ import annotations
@@ -45,69 +43,55 @@ UNIT = 80_000
 
 
 class Lexicon:
-    """A word lexicon prepared for joins: tone words and intensifiers.
+    """A word lexicon as one value that every row can look words up in.
 
-    ``table`` has columns word, polarity and intensity, in hundredths, with one
-    of the two values set per word. Spark broadcasts both parts to every executor
-    while they are small enough, and else plans a shuffle join that splits the
-    partitions of common words.
+    ``table`` has columns word, polarity and intensity, in hundredths, with one of the two
+    values set per word. Words are dealt into buckets by hash, so a lookup reads the few
+    words of one bucket. The value reaches each executor once, as the result of a scalar
+    subquery; a lexicon is a list of words and does not grow with the posts.
     """
 
+    BUCKETS = 4096
+
     def __init__(self, table: DataFrame):
-        words = table.select(
-            F.col("word").cast("string").alias("word"),
-            F.col("polarity").cast("int").alias("polarity"),
-            F.col("intensity").cast("int").alias("intensity"),
-        )
-        self.tone = words.where(F.col("polarity").isNotNull()).select(
-            F.col("word").alias("_tone_word"), F.col("polarity").alias("_polarity")
-        )
-        self.boost = words.where(F.col("intensity").isNotNull()).select(
-            F.col("word").alias("_boost_word"), F.col("intensity").alias("_intensity")
-        )
+        entry = F.struct(F.col("word").cast("string").alias("word"), F.col("polarity").cast("long").alias("polarity"), F.col("intensity").cast("long").alias("intensity"))
+        filled = table.groupBy(self._bucket(F.col("word")).alias("bucket")).agg(F.collect_list(entry).alias("entries"))
+        every = table.sparkSession.range(self.BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
+        in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))
+        self.buckets = every.agg(in_order.alias("b")).select("b.entries")
+
+    @classmethod
+    def _bucket(cls, word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(cls.BUCKETS))
+
+    def entries(self, words: Column) -> Column:
+        """Per word of an array: its entry (word, polarity, intensity), or null."""
+        buckets = F.col("_lexicon")
+        return F.transform(words, lambda w: F.get(F.filter(F.get(buckets, self._bucket(w)), lambda e: e["word"] == w), F.lit(0)))
 
 
 def _clamp(units: Column) -> Column:
     return F.least(F.greatest(units, F.lit(-UNIT)), F.lit(UNIT))
 
 
-def hit_sums(posts: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon) -> DataFrame:
-    """Per post key with at least one hit: the summed units and the hit count.
+def _hit_units(toks: Column, entries: Column) -> Column:
+    """Units of every token that has a polarity, in order."""
 
-    Posts without hits have no row. ``keys`` must identify a post.
-    """
-    toks = F.col("_toks")
-    in_context = F.transform(
-        toks,
-        lambda tok, i: F.struct(
-            tok.alias("tok"),
-            F.when(i >= 1, F.get(toks, i - 1)).alias("prev"),
-            F.when(i >= 2, F.get(toks, i - 2)).alias("prev2"),
-            F.get(toks, i + 1).alias("next"),
-        ),
-    )
-    exploded = (
-        posts.select(*keys, tokens(F.col(text)).alias("_toks"))
-        .select(*keys, F.explode(in_context).alias("_t"))
-        .select(*keys, "_t.*")
-    )
-    hits = exploded.join(lexicon.tone, F.col("tok") == F.col("_tone_word")).join(
-        lexicon.boost, F.col("prev") == F.col("_boost_word"), "left"
-    )
-    p = F.col("_polarity").cast("long")
-    i = F.col("_intensity").cast("long")
-    base = F.when(i.isNull(), p * 800).otherwise(_clamp(p * i * 8))
-    boosted = F.when(F.col("next") == "!", _clamp((base * 5 / 4).cast("long"))).otherwise(base)
-    negated = F.col("prev").isin(*NEGATIONS) | (
-        (i.isNotNull() | (F.col("prev") == NEGATION_BRIDGE)) & F.col("prev2").isin(*NEGATIONS)
-    )
-    units = F.when(negated, (-boosted / 2).cast("long")).otherwise(boosted)
-    return hits.groupBy(*keys).agg(F.sum(units).alias("_units"), F.count(F.lit(1)).alias("_hits"))
+    def units(entry: Column, i: Column) -> Column:
+        before = lambda k: F.when(i >= k, F.get(toks, i - k))
+        boost = F.when(i >= 1, F.get(entries, i - 1)["intensity"])
+        p = entry["polarity"]
+        base = F.when(boost.isNull(), p * 800).otherwise(_clamp(p * boost * 8))
+        boosted = F.when(F.get(toks, i + 1) == "!", _clamp((base * 5 / 4).cast("long"))).otherwise(base)
+        negated = before(1).isin(*NEGATIONS) | ((boost.isNotNull() | (before(1) == NEGATION_BRIDGE)) & before(2).isin(*NEGATIONS))
+        return F.when(p.isNotNull(), F.when(negated, (-boosted / 2).cast("long")).otherwise(boosted))
+
+    return F.filter(F.transform(entries, units), lambda u: u.isNotNull())
 
 
 def polarity_from_units(units: Column, hits: Column) -> Column:
     """Exact mean polarity from summed units and hit count; 0 without hits."""
-    return F.coalesce(units.cast("double") / (hits * F.lit(UNIT)).cast("double"), F.lit(0.0))
+    return F.coalesce(F.try_divide(units.cast("double"), (hits * F.lit(UNIT)).cast("double")), F.lit(0.0))
 
 
 def label_from_polarity(polarity: Column) -> Column:
@@ -134,15 +118,14 @@ def with_polarity(
     (``_units``) and hit count (``_hits``, 0 without hits) are kept for exact
     downstream arithmetic.
     """
-    sums = hit_sums(posts, keys, text, lexicon)
-    scored = posts.join(sums, list(keys), "left").withColumn(
-        polarity, polarity_from_units(F.col("_units"), F.col("_hits"))
-    )
-    if keep_parts:
-        return scored.withColumn("_units", F.coalesce("_units", F.lit(0))).withColumn(
-            "_hits", F.coalesce("_hits", F.lit(0))
-        )
-    return scored.drop("_units", "_hits")
+    columns = posts.columns
+    read = posts.select("*", tokens(F.col(text)).alias("_toks"), lexicon.buckets.scalar().alias("_lexicon"))
+    looked_up = read.select(*columns, "_toks", lexicon.entries(F.col("_toks")).alias("_entries"))
+    hits = looked_up.select(*columns, _hit_units(F.col("_toks"), F.col("_entries")).alias("_found"))
+    total = F.aggregate("_found", F.lit(0).cast("long"), lambda a, u: a + u)
+    summed = hits.select(*columns, F.coalesce(total, F.lit(0)).alias("_units"), F.when(F.col("_found").isNull(), 0).otherwise(F.size("_found")).cast("long").alias("_hits"))
+    scored = summed.withColumn(polarity, polarity_from_units(F.col("_units"), F.col("_hits")))
+    return scored if keep_parts else scored.drop("_units", "_hits")
 
 
 def label_posts(

@@ -9,13 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonepulse.functions.timecols import event_time
 from tonepulse.schemas import RECENT_WINDOW_ROWS
 
 
+def _near_newest(posts: DataFrame, key: str, n: int) -> DataFrame:
+    """The posts whose whole-number key lies so close to the largest that n of them are among them.
+
+    Tasks count posts by how many bits their distance to the largest key has, 64 counts at
+    most, and the first distance that covers n posts is enough. Where keys are dense that
+    leaves a few thousand posts, and the filter on the key skips all older row groups.
+    """
+    newest = posts.select(F.max(key)).scalar()
+    bits = F.length(F.bin(newest - F.col(key)))
+    counts = posts.where(F.col(key).isNotNull()).groupBy(bits.alias("_bits")).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = counts.select("_bits", F.sum("_n").over(Window.orderBy("_bits")).alias("_posts"))
+    # None: the table has fewer posts, or keys that lie too far apart to leave anything out.
+    enough = so_far.where((F.col("_posts") >= n) & (F.col("_bits") < 62)).select(F.min("_bits")).scalar()
+    oldest = newest - F.pow(F.lit(2.0), enough).cast("long")
+    return posts.where(F.col(key) > F.coalesce(oldest, F.lit(-(1 << 63))))
+
+
 def recent_window(
     posts: DataFrame,
     n: int | None = RECENT_WINDOW_ROWS,
@@ -28,7 +46,8 @@ def recent_window(
     in order, larger is newer), by default ``seq``. The cut-off, the n-th
     largest key, comes from a scalar subquery that ranks the key columns
     alone; the posts are then filtered by it, so no task has to merge the top
-    rows of every other task with their texts. ``newest_first`` instead
+    rows of every other task with their texts. A single whole-number key is ranked
+    among the newest posts only. ``newest_first`` instead
     orders posts by any unique sort order, planned as a distributed top-k.
     """
     if n is None:
@@ -36,7 +55,9 @@ def recent_window(
     if newest_first is not None:
         return posts.orderBy(*newest_first).limit(n)
     arrival = F.col(key[0]) if len(key) == 1 else F.struct(*key)
-    cutoff = posts.select(arrival.alias("_k")).orderBy(F.col("_k").desc()).limit(n).select(F.min("_k"))
+    numbered = len(key) == 1 and isinstance(posts.schema[key[0]].dataType, T.LongType)
+    candidates = _near_newest(posts, key[0], n) if numbered else posts
+    cutoff = candidates.select(arrival.alias("_k")).orderBy(F.col("_k").desc()).limit(n).select(F.min("_k"))
     return posts.where(arrival >= cutoff.scalar())
 
 
