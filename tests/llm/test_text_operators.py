@@ -166,6 +166,14 @@ def test_passages_stay_in_one_document(documents, empty_documents):
     assert passage_dedup.remove_repeated_passages(empty_documents).count() == 0
 
 
+def test_passages_with_missing_and_repeated_ids(documents):
+    passage, other = prose(77, 60), prose(78, 60)
+    rows = [(None, f"{passage} x"), (1, f"a {passage} b"), (1, f"a {passage} b"), (2, f"c {passage} d"), (2, f"e {other} f"), (3, f"g {other} h {passage} i")]
+    got = passage_dedup.remove_repeated_passages(documents(rows)).collect()
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in got)
+    assert kept == sorted([(0, f"{passage} x"), (1, f"a {passage} b"), (1, f"a {passage} b"), (2, "c d"), (2, f"e {other} f"), (3, "g h i")])
+
+
 def test_whole_passages_go_also_with_a_changed_word(documents):
     texts, rests = [], []
     for i in range(40):
