@@ -114,6 +114,8 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
         tokens, end = _loaded(tokenizer_file), END_MARK.to_bytes(4, "little")
         for texts in batches:
             yield pd.Series([tokens.encode(t) + end for t in texts], dtype=object)
+        # Workers live on and run other functions; whole words are quickly put together again.
+        tokens.words.clear()
 
     return ids(F.coalesce(text, F.lit("")))
 
