@@ -18,8 +18,7 @@ Null texts hold no words. Repeated rows count again.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,35 +36,16 @@ LETTERS = "A-Za-zÀ-ÿ"
 #: Code points in the matrices of a shared task, and of a block of a large group.
 BUNDLE_CELLS = 1 << 19
 BLOCK_CELLS = 1 << 16
-#: Distinct words a task counts before it passes them on.
-COUNTED_TOGETHER = 100_000
 PAIRS_AT_ONCE = 1 << 14
 
 
-def _counted(min_length: int):
-    runs = re.compile(f"[{LETTERS}]{{{min_length},}}").findall
-
-    def frame(counts: Counter) -> pd.DataFrame:
-        # Only A-Z are lower-cased, which is what bytes do.
-        return pd.DataFrame({"word": pd.Series([w.encode().lower().decode() for w in counts], dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(runs(text))
-                if len(counts) > COUNTED_TOGETHER:
-                    yield frame(counts)
-                    counts.clear()
-        yield frame(counts)
-
-    return count
-
-
 def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """(word, n): runs of Latin letters with A-Z lower-cased, and how often they occur in all texts."""
-    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    return texts.mapInPandas(_counted(min_length), "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    runs = F.regexp_extract_all(F.col(text_col), F.lit(f"[{LETTERS}]{{{min_length},}}"), F.lit(0))
+    # explode_outer, as Spark filters on the whole array before a plain explode and so computes it twice.
+    found = docs.select(F.explode_outer(runs).alias("run")).where("run is not null")
+    lower = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    return found.groupBy(lower.alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
 def _groups(words: DataFrame) -> DataFrame:
