@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from sqlcheck import assert_same
 from tonepulse.operators.bus import with_outcome
 from tonepulse.functions.payload import with_parsed_payload
+from tonepulse.operators.scoring import Lexicon
 from tonepulse.plans import bus_jobs
+from tonepulse.workspace import new_run_folder
 
 MAX_EPOCH_SECONDS = 9_223_372_036
 
@@ -274,3 +276,18 @@ def test_only_one_complete_json_object_is_a_post(spark):
     assert [got[i]["text"] for i in range(len(good))] == ["x", "x", None, "a ] } b", "x"]
     for i in range(len(good), len(rows)):
         assert (got[i]["outcome"], got[i]["text"], got[i]["topic"], got[i]["timestamp"]) == ("not_object", None, None, None), rows[i]
+
+
+def test_routing_holds_no_records_in_memory(spark, monkeypatch):
+    # Payloads made up for the test: a post, a message without text and none at all.
+    values = [b'{"text": "fine", "topic": "tech", "timestamp": 1}', b'{"topic": "tech"}', None]
+    rows = [(0, i, value, dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)) for i, value in enumerate(values)]
+    records = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp")
+    words = Lexicon(spark.createDataFrame([("fine", 50, None)], "word string, polarity int, intensity int"))
+    held = []
+    monkeypatch.setattr(type(records), "persist", lambda df, *level: held.append(df) or df)
+    run = new_run_folder(spark, "test_routing")
+    posts, side = bus_jobs.route_records(records, words, f"{run}/posts", f"{run}/quarantine")
+    assert [(r["offset"], r["text"], r["sentiment"]) for r in posts.collect()] == [(0, "fine", "POSITIF")]
+    assert sorted((r["offset"], r["reason"]) for r in side.collect()) == [(1, "no_text"), (2, "null_payload")]
+    assert not held

@@ -52,18 +52,13 @@ def route_records(records: DataFrame, lex: Lexicon, store_path: str, quarantine_
     Every record lands in exactly one of the two tables: posts with text are
     labelled and written to ``store_path``; the rest go to ``quarantine_path``
     with their reason and raw payload. Each table is replaced whole.
+
+    Each table parses the records in its own pass: held between the two, parsed
+    posts would take several times the space of the records.
     """
-    outcome = bus.with_outcome(records).persist()
-    try:
-        kept = outcome.where(F.col("text").isNotNull()).select(
-            "partition", "offset", "record_time", "text", "topic", "timestamp"
-        )
-        label_posts(kept, ["partition", "offset"], lex).write.mode("overwrite").parquet(store_path)
-        outcome.where(F.col("text").isNull()).select(
-            "partition", "offset", F.col("outcome").alias("reason"), "value"
-        ).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        outcome.unpersist()
+    posts = bus.parsed_posts(records, keep=("timestamp",)).where(F.col("text").isNotNull())
+    label_posts(posts, ["partition", "offset"], lex).write.mode("overwrite").parquet(store_path)
+    bus.quarantined(records).write.mode("overwrite").parquet(quarantine_path)
     spark = records.sparkSession
     return spark.read.parquet(store_path), spark.read.parquet(quarantine_path)
 
