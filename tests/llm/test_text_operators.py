@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -174,6 +175,36 @@ def test_passages_with_missing_and_repeated_ids(documents):
     assert kept == sorted([(0, f"{passage} x"), (1, f"a {passage} b"), (1, f"a {passage} b"), (2, "c d"), (2, f"e {other} f"), (3, "g h i")])
 
 
+def test_matches_of_one_text_may_come_in_several_batches(spark, documents):
+    passages = [prose(4000 + i, 50) for i in range(12)]
+    last = " ".join(f"between{i} {p}" for i, p in enumerate(passages))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 5)
+    try:
+        rows = {r["doc_id"]: r for r in passage_dedup.remove_repeated_passages(documents(enumerate([*passages, last, last]))).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert [rows[i]["text"] for i in range(12)] == passages
+    assert (rows[12]["text"], rows[12]["seen_in"]) == (" ".join(f"between{i}" for i in range(12)) + " ", list(range(12)))
+    assert rows[13]["text"] == ""
+
+
+def test_each_match_leaves_the_batches_when_it_is_needed():
+    words = passage_dedup._short(passage_dedup._hashes(prose(9, 60))).tobytes()
+    taken = []
+
+    def batches():
+        for doc in range(passage_dedup.COMPARED_TOGETHER + 2):
+            taken.append(doc)
+            match = {"doc": doc, "text_hash": 1, "own_codes": words, "kept_doc": -1, "shift": 0, "starts": [3], "begin": 0, "codes": words}
+            yield pa.RecordBatch.from_pylist([match])
+
+    first = next(passage_dedup._repeated(batches()))
+    assert first.num_rows == passage_dedup.COMPARED_TOGETHER == len(taken) - 1
+    assert first.to_pylist()[0] == {"_doc": 0, "_hash": 1, "_cuts": [{"start": 0, "end": 60}], "_seen_in": [-1]}
+
+
 def test_whole_passages_go_also_with_a_changed_word(documents):
     texts, rests = [], []
     for i in range(40):
