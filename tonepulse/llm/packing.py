@@ -75,7 +75,8 @@ class WordTokens:
         """Ids of each piece. Runs of letters go through the tokenizer as one text, where every run's last token shows."""
         runs = [p for p in pieces if p.isalpha()]
         others = [p for p in pieces if not p.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
+        # The fast way leaves out where in the text each token stands.
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
         if len(ends) != len(runs):
             runs, ends, others = [], [], pieces
@@ -97,8 +98,8 @@ class WordTokens:
             # Pieces in use move over from the older ones when they are needed next.
             self.older, self.pieces, self.words = self.pieces, {}, {}
         words = text.split()
-        self._remember({w for w in words if w not in self.words})
-        return b"".join([self.words[w] for w in words])
+        self._remember(set(words).difference(self.words))
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
