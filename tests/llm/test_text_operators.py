@@ -95,6 +95,27 @@ def test_packing_places_every_token_once(documents):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 512) + 1
 
 
+def test_word_tokens_equal_the_tokenizer_and_encode_each_letter_run_once():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    # Made-up texts of parts that fold, join or split in special ways.
+    parts = ["J", "\u030c", "E\u0301", "É", "ΟΔΟΣ", "İ", "ß", "слово", "中", "²", "7", "'s", "don't", "_", "...", "%%", "The", "ing", " ", " ", "\n", "\x1d", "\x85", "\u200b", "<|endoftext|>", "</w>"]
+    rng = random.Random(8)
+    texts = ["", *("".join(rng.choices(parts, k=12)) for _ in range(2000))]
+    tokens = packing.WordTokens(path)
+    for i in range(0, len(texts), 50):
+        for text, ids in zip(texts[i : i + 50], tokens.encode(texts[i : i + 50])):
+            expected = tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids == struct.pack(f"<{len(expected)}I", *expected), ascii(text)
+    # A word is encoded once, whatever its case and the marks behind it.
+    fresh = packing.WordTokens(path)
+    fresh.encode(["Élan élan, ÉLAN.%%% élan;", "élan... Élan"])
+    assert [p for p in fresh.pieces if "lan" in p] == ["élan"]
+
+
 def test_packing_repacks_the_emptiest_bins_of_many_lots(spark):
     items = spark.range(900).select("id", (F.pmod(F.xxhash64("id"), F.lit(60)) + 1).alias("length")).checkpoint()
     packed = packing.pack(items, capacity=100, lot=50).join(items, "id")

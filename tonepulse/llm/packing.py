@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,67 +40,79 @@ LOT = 4000
 ISLANDS = 2
 EPOCHS = 2
 #: Pieces of words remembered by each Python worker, twice; some 100 MB at most.
-MAX_REMEMBERED = 150_000
-CLOSING_MARKS = frozenset(".,;:!?")
-
-
-def _pieces(word: str) -> tuple[str, ...]:
-    """Parts that the tokenizer encodes apart, upper case folded where it certainly does so too."""
-    plain = word.lower() if word.isascii() else word
-    if plain[-1] in CLOSING_MARKS and plain[:-1].isalpha():
-        return plain[:-1], plain[-1]
-    return (plain,)
+MAX_REMEMBERED = 200_000
+#: Texts encoded together.
+TOGETHER = 32
+#: A run of letters, or a word's rest from its first other character on. The tokenizer encodes these parts apart.
+PIECES = re.compile(r"[^\W\d_]+|\S+")
+#: White space to Python only.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokens:
-    """Ids of a lower-casing tokenizer that splits texts at white space and marks, remembered word by word."""
+    """Ids of a lower-casing tokenizer that splits texts at white space and marks, remembered piece by piece."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        # The same model without the steps that change nothing in lower-case runs of letters.
+        self.run_tokenizer = Tokenizer(self.tokenizer.model)
+        self.run_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         last = [i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]
         self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_piece[last] = True
-        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
+        # The fast way leaves out where in the text each token stands.
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of each piece. Runs of letters go through the tokenizer as one text, where every run's last token shows."""
+        """Ids of each piece. Runs of letters go through the model as one text, where every run's last token shows."""
         runs = [p for p in pieces if p.isalpha()]
         others = [p for p in pieces if not p.isalpha()]
-        # The fast way leaves out where in the text each token stands.
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.run_tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
         if len(ends) != len(runs):
             runs, ends, others = [], [], pieces
         data = ids.tobytes()
         return dict(zip(runs, [data[a:b] for a, b in zip([0, *ends], ends)])) | dict(zip(others, self._ids(others)))
 
-    def _remember(self, words: set[str]) -> None:
-        split = {w: _pieces(w) for w in words}
-        needed = {p for pieces in split.values() for p in pieces if p not in self.pieces}
-        known = needed & self.older.keys()
+    def _remember(self, new: set[str]) -> None:
+        known = new & self.older.keys()
         self.pieces.update([(p, self.older[p]) for p in known])
-        self.pieces.update(self._piece_ids(list(needed - known)))
-        self.words.update([(w, b"".join([self.pieces[p] for p in pieces])) for w, pieces in split.items()])
-
-    def encode(self, text: str) -> bytes:
-        if re.search("[\x1c-\x1f]", text):  # white space to Python only
-            return self._ids([text])[0]
+        self.pieces.update(self._piece_ids(list(new - known)))
+
+    def _folded(self, text: str) -> str | None:
+        """The text in lower case, or None if only the tokenizer itself folds it right."""
+        # The tokenizer lowers each letter by itself, Python a capital sigma by its place in the word.
+        folded = text.replace("Σ", "σ").lower()
+        # The tokenizer joins letters and accents before it lowers them, so loose accents are left to it.
+        if not unicodedata.is_normalized("NFC", folded) or any(c in text for c in SEPARATORS):
+            return None
+        return folded
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of a few texts, whose new pieces are encoded together."""
         if len(self.pieces) > MAX_REMEMBERED:
             # Pieces in use move over from the older ones when they are needed next.
-            self.older, self.pieces, self.words = self.pieces, {}, {}
-        words = text.split()
-        self._remember(set(words).difference(self.words))
-        return b"".join(map(self.words.__getitem__, words))
+            self.older, self.pieces = self.pieces, {}
+        folded = [self._folded(t) for t in texts]
+        split = [PIECES.findall(t) if t is not None else [] for t in folded]
+        new = set().union(*split).difference(self.pieces)
+        if new:
+            self._remember(new)
+        return [
+            self._ids([text])[0] if whole is None else b"".join(map(self.pieces.__getitem__, pieces))
+            for text, whole, pieces in zip(texts, folded, split)
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -114,9 +127,8 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens, end = _loaded(tokenizer_file), END_MARK.to_bytes(4, "little")
         for texts in batches:
-            yield pd.Series([tokens.encode(t) + end for t in texts], dtype=object)
-        # Workers live on and run other functions; whole words are quickly put together again.
-        tokens.words.clear()
+            groups = (texts.iloc[i : i + TOGETHER].tolist() for i in range(0, len(texts), TOGETHER))
+            yield pd.Series([found + end for group in groups for found in tokens.encode(group)], dtype=object)
 
     return ids(F.coalesce(text, F.lit("")))
 
